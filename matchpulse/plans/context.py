@@ -18,6 +18,8 @@ FORMAT_TWEETS_ZONE = ("format", "tweets")
 FORMAT_PLAYERS_ZONE = ("format", "players")
 COMBINED_ZONE = ("combine", "combined")
 
+FETCHED = "fetched"
+
 
 @dataclass
 class JobContext:
@@ -26,10 +28,14 @@ class JobContext:
     spark: SparkSession
     data_dir: str
     lake_root: str | None = None
+    # Zones built from fetched captures and API pages ("fetched") are kept
+    # apart from zones built from the stored snapshot tables ("snapshots").
+    namespace: str = "snapshots"
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.lake_root or default_lake_root(self.spark, self.data_dir))
+        root = self.lake_root or default_lake_root(self.spark, self.data_dir)
+        return Lake(self.spark, f"{root}/{self.namespace}")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
