@@ -7,13 +7,15 @@ array functions. Unicode normalisation has no Spark SQL function, so
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # ASCII punctuation, the characters stripped from both ends of a token.
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -23,6 +25,10 @@ _EDGE_PUNCT = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
 _TRAILING_PUNCT = f"{_PUNCT_CLASS}+$"
 _SPACE_RUN = r"(?U)\s+"
 
+# The vectorised helpers below travel to Python workers by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def split_words(c: Column) -> Column:
     """Split on runs of white space, dropping the empty pieces at the ends."""
@@ -66,6 +72,16 @@ def _casefold_udf(s: pd.Series) -> pd.Series:
     return s.map(_fold, na_action="ignore")
 
 
+@pandas_udf(ArrayType(StringType()))
+def _casefold_all_udf(s: pd.Series) -> pd.Series:
+    return s.map(lambda items: [_fold(x) for x in items], na_action="ignore")
+
+
+def casefold_all(c: Column) -> Column:
+    """Unicode case folding of every element of an array of strings."""
+    return _casefold_all_udf(c)
+
+
 def text_form(c: Column) -> Column:
     """NFC-normalised, trimmed, inner white space collapsed, case-folded."""
     return _text_form_udf(c)
