@@ -10,22 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a value.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space trimmed from both ends of a value: ASCII and Unicode spaces.
+WHITE_SPACE = (" \t\n\r\u000b\u000c\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # A posting time must carry a fraction of seconds and a zone (Z or an offset).
 POSTING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,9}(Z|[+-]\d{2}:?\d{2})$"
 
+# Casts are guarded by these patterns: a failing cast is far slower than a match.
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_space(c: Column) -> Column:
     """Remove white space at both ends, Unicode spaces included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def _scaled(text: Column, marker: str, factor: int) -> Column:
-    number = F.replace(text, F.lit(marker), F.lit("")).try_cast("double")
+    rest = F.replace(text, F.lit(marker), F.lit(""))
+    number = F.when(rest.rlike(_DECIMAL_PATTERN), rest.try_cast("double"))
     return (number * F.lit(float(factor))).try_cast("bigint")
 
 
@@ -74,7 +78,8 @@ def parse_height(c: Column) -> Column:
 
 def parse_rating(c: Column) -> Column:
     """Mean-rating text to a 32-bit float; null when it is not a number."""
-    return strip_space(c).try_cast("float")
+    s = strip_space(c)
+    return F.when(s.rlike(_DECIMAL_PATTERN), s.try_cast("float"))
 
 
 def is_blank(c: Column) -> Column:

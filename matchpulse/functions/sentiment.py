@@ -1,10 +1,12 @@
 """Lexicon sentiment as a Spark job.
 
-Each distinct text is tokenised, every token is tagged with whether a negator
-sits among the three tokens before it (a higher-order array function, so no
-window or shuffle is needed), the tokens are exploded and joined to the
-lexicon, and the valences are summed per text. The sum is normalised to a
-compound polarity ``S / sqrt(S*S + alpha)`` in [-1, 1].
+Each distinct text is tokenised and the positions of its negators are noted
+(one array function per text, no window and no shuffle). Tokens are exploded
+with their position, carrying only those positions and a compact text
+key (two independent hashes of the text, 96 bits), so a long text is never
+copied once per token; they are joined to the broadcast lexicon, and only the
+hits are summed per text key. The sum is normalised to a compound polarity
+``S / sqrt(S*S + alpha)`` in [-1, 1]; a text without hits scores 0.0.
 
 The lexicon is a caller-supplied table of fixed size, so it is broadcast; the
 texts are never collected. Sums run in decimal so the score does not depend on
@@ -40,6 +42,12 @@ DEFAULT_RULES = SentimentRules()
 
 _VALENCE = "decimal(20,8)"
 _FACTOR = "decimal(6,4)"
+TEXT_KEY = ("_tk1", "_tk2")
+
+
+def text_key(c: Column) -> list[Column]:
+    """Two independent hashes of a text: a 96-bit key that stands for it."""
+    return [F.xxhash64(c).alias(TEXT_KEY[0]), F.hash(c).alias(TEXT_KEY[1])]
 
 
 def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -54,43 +62,58 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
             .agg(F.avg("valence").cast(_VALENCE).alias("valence")))
 
 
-def _negated_flags(toks: Column, rules: SentimentRules) -> Column:
+def _negator_positions(toks: Column, rules: SentimentRules) -> Column:
+    """0-based positions of negator tokens; the lambda touches only its own element."""
     negators = F.array(*[F.lit(n) for n in rules.negators])
+    marked = F.transform(toks, lambda t, i: F.when(F.array_contains(negators, t), i))
+    return F.array_compact(marked)
+
 
-    def flag(_token: Column, i: Column) -> Column:
-        start = F.greatest(i - F.lit(rules.window - 1), F.lit(1))
-        length = F.least(i, F.lit(rules.window))
-        before = F.slice(toks, start, length)
-        return F.exists(before, lambda t: F.array_contains(negators, t))
+def sentiment_hits(texts: DataFrame, lexicon: DataFrame, text_col: str = "tweet",
+                   rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
+    """``(_tk1, _tk2, _s)``: the valence sum of every text with a lexicon hit.
 
-    return F.transform(toks, flag)
+    Tokens are exploded with their position; a token is negated when a
+    negator position lies among the ``window`` positions before it, which is
+    decided after the lexicon join, so only hits are tested.
+    """
+    lex = F.broadcast(prepare_lexicon(lexicon))
+    with_tokens = (texts.where(F.col(text_col).isNotNull())
+                   .select(*text_key(F.col(text_col)), tokens(F.col(text_col)).alias("_toks"))
+                   .select(*TEXT_KEY, "_toks", _negator_positions(F.col("_toks"), rules).alias("_neg")))
+    # Positions are computed before the explode, so exploded rows carry the
+    # small position list, not the token array.
+    exploded = with_tokens.select(*TEXT_KEY, "_neg", F.posexplode("_toks").alias("_pos", "token"))
+    hits = exploded.join(lex, "token", "inner")
+    window = F.sequence(F.col("_pos") - F.lit(rules.window), F.col("_pos") - F.lit(1))
+    negated = F.arrays_overlap(F.col("_neg"), window)
+    factor = F.when(negated, F.lit(str(rules.negation_factor)).cast(_FACTOR)).otherwise(F.lit("1").cast(_FACTOR))
+    contributions = hits.select(*TEXT_KEY, (F.col("valence") * factor).alias("_v"))
+    return contributions.groupBy(*TEXT_KEY).agg(F.sum("_v").cast("double").alias("_s"))
+
+
+def _compound(s: Column, rules: SentimentRules) -> Column:
+    s = F.coalesce(s, F.lit(0.0))
+    return F.round(s / F.sqrt(s * s + F.lit(rules.alpha)), rules.places)
+
+
+def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "tweet",
+                   rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
+    """Add a ``sentiment`` column (null for null text). Each distinct text is
+    scored once; rows find their score through the text key."""
+    texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    hits = sentiment_hits(texts, lexicon, text_col, rules)
+    keyed = df.select("*", *text_key(F.col(text_col)))
+    joined = keyed.join(hits, list(TEXT_KEY), "left")
+    score = F.when(F.col(text_col).isNotNull(), _compound(F.col("_s"), rules))
+    return joined.withColumn("sentiment", score).drop(*TEXT_KEY, "_s")
 
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "tweet",
                 rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
-    """Score every row of ``texts`` (expected distinct on ``text_col``).
-
-    Returns ``(text_col, sentiment)``; a text with no lexicon hit scores 0.0.
-    Rows whose text is null are dropped.
-    """
-    lex = F.broadcast(prepare_lexicon(lexicon))
-    toks = tokens(F.col(text_col))
-    tagged = (texts
-              .where(F.col(text_col).isNotNull())
-              .select(F.col(text_col), toks.alias("_toks"))
-              .select(F.col(text_col), F.arrays_zip(F.col("_toks").alias("token"),
-                                                     _negated_flags(F.col("_toks"), rules).alias("negated"))
-                      .alias("_tagged")))
-    exploded = tagged.select(F.col(text_col), F.explode_outer("_tagged").alias("_t")).select(
-        F.col(text_col), F.col("_t.token").alias("token"), F.col("_t.negated").alias("negated"))
-    factor = F.when(F.col("negated"), F.lit(str(rules.negation_factor)).cast(_FACTOR)).otherwise(
-        F.lit("1").cast(_FACTOR))
-    contributions = exploded.join(lex, "token", "left").select(
-        F.col(text_col), (F.col("valence") * factor).alias("_v"))
-    summed = contributions.groupBy(text_col).agg(F.sum("_v").cast("double").alias("_s"))
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
-    score = F.round(s / F.sqrt(s * s + F.lit(rules.alpha)), rules.places)
-    return summed.select(F.col(text_col), score.alias("sentiment"))
+    """``(text_col, sentiment)`` for every non-null row of ``texts`` (expected distinct)."""
+    return with_sentiment(texts.select(text_col).where(F.col(text_col).isNotNull()),
+                          lexicon, text_col, rules).select(text_col, "sentiment")
 
 
 def score_tweet_sentiment(tweets: DataFrame, lexicon: DataFrame,
@@ -98,11 +121,3 @@ def score_tweet_sentiment(tweets: DataFrame, lexicon: DataFrame,
     """``(tweet, sentiment)`` for every distinct non-null tweet text."""
     texts = tweets.select("tweet").where(F.col("tweet").isNotNull()).distinct()
     return score_texts(texts, lexicon, "tweet", rules)
-
-
-def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "tweet",
-                   rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
-    """Add a ``sentiment`` column: distinct texts are scored once and joined back."""
-    texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    scores = score_texts(texts, lexicon, text_col, rules)
-    return df.join(scores, text_col, "left")

@@ -21,7 +21,9 @@ from pyspark.sql.types import ArrayType, StringType
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _PUNCT_CLASS = "[!-/:-@\\[-`{-~]"
-_EDGE_PUNCT = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
+# One white-space-separated piece, with the ASCII punctuation at its ends
+# outside the captured group.
+_TOKEN = f"(?U)(?<!\\S){_PUNCT_CLASS}*(\\S*?){_PUNCT_CLASS}*(?!\\S)"
 _TRAILING_PUNCT = f"{_PUNCT_CLASS}+$"
 _SPACE_RUN = r"(?U)\s+"
 
@@ -38,8 +40,7 @@ def split_words(c: Column) -> Column:
 def tokens(c: Column) -> Column:
     """Array of lower-cased tokens: white-space pieces stripped of ASCII
     punctuation at both ends, empty tokens dropped. Null text gives null."""
-    stripped = F.transform(F.split(c, _SPACE_RUN), lambda w: F.lower(F.regexp_replace(w, _EDGE_PUNCT, "")))
-    return F.filter(stripped, lambda w: w != F.lit(""))
+    return F.array_remove(F.regexp_extract_all(F.lower(c), F.lit(_TOKEN), 1), "")
 
 
 def marked_tags(c: Column, marker: str) -> Column:

@@ -61,7 +61,7 @@ def default_lake_root(spark: SparkSession, data_dir: str) -> str:
     Keyed by the input folder so that runs over different inputs in one
     session never read each other's completed dates.
     """
-    configured = spark.conf.get("matchpulse.lake.root", None)
+    configured = spark.conf.get("spark.matchpulse.lake.root", None)
     if configured:
         return configured.rstrip("/")
     import hashlib

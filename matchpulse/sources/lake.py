@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,14 @@ class Lake:
         return self.exists(f"{table_path}/run_date={_date_text(d)}/{MARKER}")
 
     def mark_complete(self, table_path: str, dates: Iterable) -> None:
-        for d in dates:
-            self._touch(f"{table_path}/run_date={_date_text(d)}/{MARKER}")
+        """Create the markers; one metadata call per date, issued concurrently."""
+        paths = [f"{table_path}/run_date={_date_text(d)}/{MARKER}" for d in dates]
+        if len(paths) <= 1:
+            for p in paths:
+                self._touch(p)
+            return
+        with ThreadPoolExecutor(max_workers=min(16, len(paths))) as pool:
+            list(pool.map(self._touch, paths))
 
     # -- writes ------------------------------------------------------------------
     def write_dates(self, df: DataFrame, table_path: str, dates: Iterable | None = None,

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.6g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,6 +41,23 @@ def canon(rows) -> collections.Counter:
     return collections.Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.3g}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got, want) -> bool:
+    """Equal as multisets, floats equal within a relative 1e-6."""
+    g = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
+    w = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
+    return len(g) == len(w) and all(all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, w))
+
+
 def assert_same(spark_df, sql: str, data_dir: str, columns: list[str] | None = None) -> int:
     """Assert the Spark result equals the SQL result as a multiset of rows."""
     cols, expected = duckdb_rows(sql, data_dir)
@@ -48,8 +65,8 @@ def assert_same(spark_df, sql: str, data_dir: str, columns: list[str] | None = N
     got = [tuple(r) for r in spark_df.select(*columns).collect()]
     idx = [cols.index(c) for c in columns]
     want = [tuple(r[i] for i in idx) for r in expected]
-    g, w = canon(got), canon(want)
-    if g != w:
+    if not same_rows(got, want):
+        g, w = canon(got), canon(want)
         missing = list((w - g).elements())[:3]
         extra = list((g - w).elements())[:3]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
