@@ -29,17 +29,21 @@ def _preference(extra: list[Column]) -> Column:
         *extra)
 
 
-def latest_per_player(rows: DataFrame) -> DataFrame:
+FULL_LATEST_COLUMNS = (*PLAYER_COLUMNS, "run_date", "source")
+
+
+def latest_per_player(rows: DataFrame, columns: tuple[str, ...] = LATEST_COLUMNS) -> DataFrame:
     """One row per ID: latest run_date, then more matches, more minutes, the
     smaller club, then source "pages" before "snapshots". Rows are zero-filled
-    first. The same function merges a stored current table with new rows."""
-    filled = zero_fill(rows.select(*LATEST_COLUMNS), LATEST_COLUMNS)
+    first. The same function merges a stored current table with new rows.
+    ``columns`` chooses the width of the current row."""
+    filled = zero_fill(rows.select(*columns), columns)
     src_rank = F.when(F.col("source") == "pages", 0).otherwise(1)
-    tie_break = [c for c in LATEST_COLUMNS if c not in ("ID", "club", "run_date", "matchs", "minutes", "source")]
+    tie_break = [c for c in columns if c not in ("ID", "club", "run_date", "matchs", "minutes", "source")]
     pref = _preference([src_rank.alias("s"), *[F.col(c) for c in tie_break]])
-    best = F.min_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS if c != "ID"]), pref)
+    best = F.min_by(F.struct(*[F.col(c) for c in columns if c != "ID"]), pref)
     return (filled.groupBy("ID").agg(best.alias("_b"))
-            .select("ID", *[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS if c != "ID"]))
+            .select("ID", *[F.col(f"_b.{c}").alias(c) for c in columns if c != "ID"]))
 
 
 def player_days(snapshots: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def latest(ctx: JobContext) -> DataFrame:
     return ph.latest_per_player(player_sources(ctx))
 
 
+def latest_full(ctx: JobContext) -> DataFrame:
+    """The current row of each player with all 22 statistics columns."""
+    return ph.latest_per_player(player_sources(ctx), ph.FULL_LATEST_COLUMNS)
+
+
 def player_latest_stats(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """One current row per player from snapshots and fetched pages, latest
     run date winning; kept as the current-player table in the lake."""
