@@ -24,12 +24,17 @@ def word_sets(texts: DataFrame, min_words: int = 5) -> DataFrame:
             .select("tweet", words.alias("words")).where(F.size("words") >= min_words))
 
 
+def _min_hash(seed: int):
+    """Smallest seeded hash over a text's words. The seed is bound by closure:
+    a second lambda parameter would be taken for the element index."""
+    return F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(F.lit(seed), w)))
+
+
 def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5,
                     min_words: int = 5) -> DataFrame:
     """Pairs ``tweet_a < tweet_b`` whose word sets have Jaccard similarity >= ``threshold``."""
     sets = word_sets(texts, min_words)
-    mins = [F.array_min(F.transform(F.col("words"), lambda w, s=seed: F.xxhash64(F.lit(s), w)))
-            for seed in range(bands * rows)]
+    mins = [_min_hash(seed) for seed in range(bands * rows)]
     signed = sets.select("tweet", "words", F.array(*mins).alias("sig"))
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("key"))
