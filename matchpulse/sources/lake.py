@@ -112,7 +112,10 @@ class Lake:
 
     # -- reads -------------------------------------------------------------------
     def read(self, table_path: str, schema: StructType, dates: Iterable | None = None) -> DataFrame:
-        """Read a zone with its declared schema; ``dates`` prunes partitions."""
+        """Read a zone with its declared schema; ``dates`` prunes partitions.
+        A zone never written reads as empty."""
+        if not self.exists(table_path):
+            return self.spark.createDataFrame([], schema)
         df = (self.spark.read.schema(schema).option("basePath", table_path)
               .parquet(table_path))
         if dates is not None:
@@ -132,11 +135,14 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
-    "multiLine": "true",
 }
+# Written: an empty string as "" so that it stays apart from null (an empty field).
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# Read: quoted fields may span lines; an unquoted empty field is null and a
+# quoted "" an empty string (a null marker that never occurs keeps them apart).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -145,10 +151,10 @@ def write_csv(df: DataFrame, folder: str) -> None:
     Values with a comma, quote or line break are quoted, quotes doubled,
     null is an empty field and timestamps are UTC with microseconds.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back with its header, typed by ``schema``."""
-    return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+    return (spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
             .schema(schema).csv(folder))

@@ -167,26 +167,30 @@ def stream_payload_landing(spark: SparkSession, data_dir: str, lake_root: str |
 
 # -- captures: hold each visit until it is complete --------------------------------------
 SNAPSHOTS_PER_VISIT = 3
+# How long an incomplete visit waits for its other snapshots after its first
+# capture arrived (arrival time, not fetch time, so late or reordered input
+# never releases a visit early).
 HOLD_SECONDS = 3600
 FLUSH = -1
 
 
 def _release(spark: SparkSession, seen_path: str, done_path: str, out_path: str, clubs: DataFrame,
              batch_id: int, final: bool) -> None:
-    """Turn visits that are complete (all snapshots seen), timed out, or, on
-    ``final``, still pending, into raw tweet rows, once each."""
+    """Turn visits that are complete (all snapshots seen), held too long, or,
+    on ``final`` (the available input is exhausted), still pending, into raw
+    tweet rows, once each."""
     seen = read_batches(spark, seen_path).dropDuplicates(["capture_id"])
     visit = ["url", "visit_id"]
     keyed = seen.withColumn("visit_id", F.col("capture_id") - F.col("snapshot_no"))
-    horizon = keyed.agg(F.max("fetched_at")).first()[0]
-    states = keyed.groupBy(*visit).agg(F.count_distinct("snapshot_no").alias("_n"), F.min("fetched_at").alias("_t0"))
-    ready = states.where(F.lit(final) | (F.col("_n") >= SNAPSHOTS_PER_VISIT)
-                         | (F.col("_t0") < F.lit(horizon) - F.expr(f"INTERVAL {HOLD_SECONDS} SECONDS")))
+    states = keyed.groupBy(*visit).agg(F.count_distinct("snapshot_no").alias("_n"),
+                                       F.min("_arrived").alias("_a0"))
+    held_since = F.current_timestamp() - F.expr(f"INTERVAL {HOLD_SECONDS} SECONDS")
+    ready = states.where(F.lit(final) | (F.col("_n") >= SNAPSHOTS_PER_VISIT) | (F.col("_a0") < held_since))
     done = read_batches(spark, done_path)
     if done is not None:
         ready = ready.join(done.where(F.col(BATCH) != batch_id).select(*visit), visit, "left_anti")
     ready = ready.select(*visit).checkpoint()
-    captures = keyed.join(ready, visit, "left_semi").drop("visit_id", BATCH)
+    captures = keyed.join(ready, visit, "left_semi").drop("visit_id", BATCH, "_arrived")
     write_batch(cap.raw_tweets_from_captures(captures, clubs), out_path, batch_id)
     write_batch(ready, done_path, batch_id)
 
@@ -201,7 +205,8 @@ def stream_ingest_captures(spark: SparkSession, data_dir: str, lake_root: str |
     clubs = ctx.table("clubs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["capture_id"]), seen, batch_id)
+        arrived = batch.dropDuplicates(["capture_id"]).withColumn("_arrived", F.current_timestamp())
+        write_batch(arrived, seen, batch_id)
         _release(spark, seen, done, out, clubs, batch_id, final=False)
 
     run_stream(spark, table_path(data_dir, "captures"), CAPTURES, checkpoint, handle)
