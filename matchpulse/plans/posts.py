@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time
+from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time, parse_rating
 from matchpulse.functions.sentiment import score_texts
 from matchpulse.operators import engagement as eg
 from matchpulse.operators import posts as ps
 from matchpulse.operators import text_stats as ts
 from matchpulse.operators import tweets as tw
+from matchpulse.operators.players import format_players, zero_fill
 from matchpulse.operators.tweets import RAW_TWEET_COLUMNS
 from matchpulse.plans.context import JobContext
 
@@ -183,3 +184,54 @@ def tweet_parse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("value").isNull()).alias("nulls"),
                  F.count_if(F.col("value").isNotNull() & F.col("bad")).alias("unparsed"),
                  F.count_distinct("value").alias("distinct_values")))
+
+
+def combined_club_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per club and run date of the combined table: rows on each side, pairs,
+    mean fidelity, goals and mean rating, without double counting."""
+    ctx = JobContext(spark, data_dir)
+    tweets = tw.format_tweets(ctx.table("tweet_snapshots"), ctx.table("lexicon"))
+    return eg.combined_summary(tweets, format_players(ctx.table("player_snapshots")))
+
+
+def _squads(ctx: JobContext) -> DataFrame:
+    """Per club: players at their latest run date (most matches, then smallest
+    club on ties), goals, matches, goals per match and mean positive rating."""
+    snaps = zero_fill(ctx.table("player_snapshots"))
+    pref = F.struct((-F.unix_date("run_date")).alias("d"), (-F.col("matchs")).alias("m"), F.col("club").alias("c"))
+    latest = (snaps.groupBy("ID")
+              .agg(F.min_by(F.struct("club", "buts", "matchs", "note_moy"), pref).alias("_p"))
+              .select("ID", "_p.*"))
+    rating = parse_rating(F.col("note_moy")).cast("double")
+    goals, matches = F.sum("buts").cast("bigint"), F.sum("matchs").cast("bigint")
+    return (latest.groupBy("club")
+            .agg(F.count(F.lit(1)).alias("players"), goals.alias("goals"), matches.alias("_matches"),
+                 F.avg(F.when(rating > 0, rating)).alias("mean_rating"))
+            .withColumn("goals_per_match", F.try_divide(F.col("goals").cast("double"), F.col("_matches").cast("double"))))
+
+
+def engagement_vs_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per club over the season: posts, mean reactions and sentiment next to
+    the squad's goals, goals per match and mean rating."""
+    ctx = JobContext(spark, data_dir)
+    posts = ps.with_reactions(scored_posts(ctx))
+    engagement = posts.groupBy("club").agg(F.count(F.lit(1)).alias("posts"),
+                                           F.avg("reactions").alias("mean_reactions"),
+                                           F.avg("sentiment").alias("mean_sentiment"))
+    return engagement.join(_squads(ctx), "club").select(
+        "club", "posts", "mean_reactions", "mean_sentiment", "players", "goals", "goals_per_match", "mean_rating")
+
+
+def engagement_performance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation across clubs between engagement and goals per match."""
+    rows = engagement_vs_performance(spark, data_dir).where(
+        F.col("mean_reactions").isNotNull() & F.col("mean_sentiment").isNotNull()
+        & F.col("goals_per_match").isNotNull())
+    n = F.count(F.lit(1))
+
+    def r(x: str, y: str):
+        ok = (n >= 3) & (F.stddev_pop(x) > 0) & (F.stddev_pop(y) > 0)
+        return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.corr(x, y))))
+
+    return rows.agg(n.alias("clubs"), r("mean_reactions", "goals_per_match").alias("r_reactions_goals"),
+                    r("mean_sentiment", "goals_per_match").alias("r_sentiment_goals"))
