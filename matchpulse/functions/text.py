@@ -21,11 +21,15 @@ from pyspark.sql.types import ArrayType, StringType
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _PUNCT_CLASS = "[!-/:-@\\[-`{-~]"
+# The characters Python's str.split() treats as white space, spelled out so
+# that token boundaries match it without a Unicode-mode regex.
+_WS_CHARS = "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
+_WS = f"[{_WS_CHARS}]"
+_NON_WS = f"[^{_WS_CHARS}]"
+_SPACE_RUN = f"{_WS}+"
 # One white-space-separated piece, with the ASCII punctuation at its ends
 # outside the captured group.
-_TOKEN = f"(?U)(?<!\\S){_PUNCT_CLASS}*(\\S*?){_PUNCT_CLASS}*(?!\\S)"
-_TRAILING_PUNCT = f"{_PUNCT_CLASS}+$"
-_SPACE_RUN = r"(?U)\s+"
+_TOKEN = f"(?<!{_NON_WS}){_PUNCT_CLASS}*({_NON_WS}*?){_PUNCT_CLASS}*(?!{_NON_WS})"
 
 # The vectorised helpers below travel to Python workers by value, so
 # executors need no installed copy of this package.
