@@ -25,11 +25,8 @@ _PUNCT_CLASS = "[!-/:-@\\[-`{-~]"
 # that token boundaries match it without a Unicode-mode regex.
 _WS_CHARS = "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
 _WS = f"[{_WS_CHARS}]"
-_NON_WS = f"[^{_WS_CHARS}]"
 _SPACE_RUN = f"{_WS}+"
-# One white-space-separated piece, with the ASCII punctuation at its ends
-# outside the captured group.
-_TOKEN = f"(?<!{_NON_WS}){_PUNCT_CLASS}*({_NON_WS}*?){_PUNCT_CLASS}*(?!{_NON_WS})"
+_EDGE_PUNCT = f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$"
 
 # The vectorised helpers below travel to Python workers by value, so
 # executors need no installed copy of this package.
@@ -44,7 +41,8 @@ def split_words(c: Column) -> Column:
 def tokens(c: Column) -> Column:
     """Array of lower-cased tokens: white-space pieces stripped of ASCII
     punctuation at both ends, empty tokens dropped. Null text gives null."""
-    return F.array_remove(F.regexp_extract_all(F.lower(c), F.lit(_TOKEN), 1), "")
+    pieces = F.split(F.lower(c), _SPACE_RUN)
+    return F.array_remove(F.transform(pieces, lambda w: F.regexp_replace(w, _EDGE_PUNCT, "")), "")
 
 
 def marked_tags(c: Column, marker: str) -> Column:
