@@ -82,8 +82,10 @@ def sentiment_hits(texts: DataFrame, lexicon: DataFrame, text_col: str = "tweet"
                    .select(*text_key(F.col(text_col)), tokens(F.col(text_col)).alias("_toks"))
                    .select(*TEXT_KEY, "_toks", _negator_positions(F.col("_toks"), rules).alias("_neg")))
     # Positions are computed before the explode, so exploded rows carry the
-    # small position list, not the token array.
-    exploded = with_tokens.select(*TEXT_KEY, "_neg", F.posexplode("_toks").alias("_pos", "token"))
+    # small position list, not the token array. The outer explode keeps Spark
+    # from inferring a non-empty filter that it would push below the distinct
+    # and so tokenise every raw row a second time; the inner join drops nulls.
+    exploded = with_tokens.select(*TEXT_KEY, "_neg", F.posexplode_outer("_toks").alias("_pos", "token"))
     hits = exploded.join(lex, "token", "inner")
     window = F.sequence(F.col("_pos") - F.lit(rules.window), F.col("_pos") - F.lit(1))
     negated = F.arrays_overlap(F.col("_neg"), window)

@@ -39,7 +39,7 @@ def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = 20, r
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("key"))
         for b in range(bands)])
-    banded = signed.select("tweet", "words", F.explode(band_keys).alias("_b")).select(
+    banded = signed.select("tweet", "words", F.explode_outer(band_keys).alias("_b")).select(
         "tweet", "words", "_b.band", "_b.key")
     a = banded.alias("a")
     b = banded.alias("b")

@@ -16,10 +16,13 @@ from matchpulse.functions.text import casefold_all, marked_tags, text_form, toke
 
 def _post_and_use_counts(df: DataFrame, group: list[str], items: str) -> DataFrame:
     """``group + [item]`` with ``posts`` (rows containing it) and ``uses``."""
-    distinct_items = df.select(*group, F.explode(F.array_distinct(F.col(items))).alias("_item"),
+    # Outer explodes: an inner one makes Spark infer a non-empty filter on the
+    # computed array and evaluate it twice, below the aggregation that built the posts.
+    distinct_items = df.select(*group, F.explode_outer(F.array_distinct(F.col(items))).alias("_item"),
                                F.lit(1).alias("_p"), F.lit(0).alias("_u"))
-    all_items = df.select(*group, F.explode(F.col(items)).alias("_item"), F.lit(0).alias("_p"), F.lit(1).alias("_u"))
-    return (distinct_items.unionByName(all_items)
+    all_items = df.select(*group, F.explode_outer(F.col(items)).alias("_item"), F.lit(0).alias("_p"),
+                          F.lit(1).alias("_u"))
+    return (distinct_items.unionByName(all_items).where(F.col("_item").isNotNull())
             .groupBy(*group, "_item")
             .agg(F.sum("_p").cast("bigint").alias("posts"), F.sum("_u").cast("bigint").alias("uses")))
 

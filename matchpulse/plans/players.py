@@ -124,7 +124,7 @@ def player_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     posts = ps.with_reactions(ps.latest_counts(ps.sightings(ctx.table("tweet_snapshots"))))
     words = posts.select("club", "posting_time", "tweet", "reactions",
-                         F.explode(F.array_distinct(tokens(F.col("tweet")))).alias("word"))
+                         F.explode_outer(F.array_distinct(tokens(F.col("tweet")))).alias("word"))
     name = F.col("name")
     dot = F.instr(name, ". ")
     surname = F.lower(F.when(dot > 0, F.expr("substring(name, instr(name, '. ') + 2)")).otherwise(name))
