@@ -48,10 +48,30 @@ def player_latest_stats(spark: SparkSession, data_dir: str, lake_root: str | Non
     return spark.read.parquet(path)
 
 
-def player_club_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per continuous club spell of each player, with validity dates."""
-    days = ph.player_days(JobContext(spark, data_dir).table("player_snapshots"))
-    return ph.club_spells(days)
+def player_club_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """One row per continuous club spell of each player, with validity dates.
+
+    The history table is kept in the lake with the last run date it covers
+    and the number of player-days up to that date. Later run dates extend or
+    close each player's open spell while closed spells are carried over
+    unchanged; if the player-days up to the covered date changed (a late or
+    corrected date), the history is rebuilt.
+    """
+    ctx = JobContext(spark, data_dir, lake_root)
+    path, coverage = ctx.lake.path("current", "club_history"), ctx.lake.path("current", "club_history_coverage")
+    days = ph.player_days(ctx.table("player_snapshots")).checkpoint()
+    history = None
+    if ctx.lake.exists(path) and ctx.lake.exists(coverage):
+        covered, counted = spark.read.parquet(coverage).first()
+        if covered is not None and days.where(F.col("run_date") <= F.lit(covered)).count() == counted:
+            fresh = days.where(F.col("run_date") > F.lit(covered))
+            history = ph.extend_spells(spark.read.parquet(path), fresh).checkpoint()
+    if history is None:
+        history = ph.club_spells(days).checkpoint()
+    history.write.mode("overwrite").parquet(path)
+    days.agg(F.max("run_date").alias("covered"), F.count(F.lit(1)).alias("days")).write.mode(
+        "overwrite").parquet(coverage)
+    return spark.read.parquet(path)
 
 
 def detect_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

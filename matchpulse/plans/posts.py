@@ -38,7 +38,13 @@ def tweet_latest_counts(spark: SparkSession, data_dir: str, lake_root: str | Non
     reduced sightings and the current-post table are kept in the lake."""
     ctx = JobContext(spark, data_dir, lake_root)
     sights_path = ctx.lake.path("current", "post_sightings")
-    sights = ps.sightings(ctx.table("tweet_snapshots"))
+    raw = ctx.table("tweet_snapshots")
+    if ctx.lake.exists(sights_path):
+        # Upsert: stored sightings and new rows reduce to the same table in any
+        # order, so a replayed or late run date never overwrites a later sighting.
+        sights = ps.upsert_sightings(spark.read.parquet(sights_path), raw).checkpoint()
+    else:
+        sights = ps.sightings(raw)
     sights.write.mode("overwrite").parquet(sights_path)
     posts = ps.latest_counts(spark.read.parquet(sights_path))
     posts_path = ctx.lake.path("current", "posts")

@@ -163,3 +163,17 @@ def test_components_and_pagerank(spark):
              for n in nodes}
     assert scores == pytest.approx(x, abs=1e-8)
     assert sum(scores.values()) == pytest.approx(1.0)
+
+
+def test_extending_spells_equals_rebuilding(spark):
+    from matchpulse.operators import player_history as ph
+
+    d = [dt.date(2026, 9, 1) + dt.timedelta(days=7 * i) for i in range(6)]
+    clubs = {1: ["A", "A", "B", "B", "A", "A"], 2: ["C", "C", "C", "C", "C", "D"], 3: ["E", "E", "E", "F", "F", "F"]}
+    rows = [(pid, day, club) for pid, seq in clubs.items() for day, club in zip(d, seq)]
+    days = spark.createDataFrame(rows, "ID long, run_date date, club string")
+    whole = sorted(tuple(r) for r in ph.club_spells(days).collect())
+    for cut in range(1, 6):
+        first = ph.club_spells(days.where(F.col("run_date") < F.lit(d[cut])))
+        extended = ph.extend_spells(first, days.where(F.col("run_date") >= F.lit(d[cut])))
+        assert sorted(tuple(r) for r in extended.collect()) == whole
