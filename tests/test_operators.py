@@ -177,3 +177,17 @@ def test_extending_spells_equals_rebuilding(spark):
         first = ph.club_spells(days.where(F.col("run_date") < F.lit(d[cut])))
         extended = ph.extend_spells(first, days.where(F.col("run_date") >= F.lit(d[cut])))
         assert sorted(tuple(r) for r in extended.collect()) == whole
+
+
+def test_tag_counts_by_hand(spark):
+    from matchpulse.operators.text_stats import tag_counts, word_frequencies
+
+    posts = spark.createDataFrame(
+        [("X", "Go #Reds! #reds"), ("X", "@Rival, see #REDS."), ("X", "# alone #"), ("X", "x#notatag"),
+         ("Y", "Straße #STRASSE"), ("Y", None)], "club string, tweet string")
+    got = {(r.club, r.kind, r.tag): (r.posts, r.uses) for r in tag_counts(posts).collect()}
+    assert got == {("X", "hashtag", "reds"): (2, 3), ("X", "mention", "rival"): (1, 1),
+                   ("Y", "hashtag", "strasse"): (1, 1)}
+    words = {r.token: (r.posts, r.occurrences) for r in word_frequencies(posts).collect()}
+    # Tokens drop punctuation at both ends, so "#Reds!" is the word "reds".
+    assert words["reds"] == (2, 3) and words["go"] == (1, 1) and "" not in words
