@@ -204,7 +204,8 @@ def _squads(ctx: JobContext) -> DataFrame:
     """Per club: players at their latest run date (most matches, then smallest
     club on ties), goals, matches, goals per match and mean positive rating."""
     snaps = zero_fill(ctx.table("player_snapshots"))
-    pref = F.struct((-F.unix_date("run_date")).alias("d"), (-F.col("matchs")).alias("m"), F.col("club").alias("c"))
+    pref = F.struct((-F.unix_date("run_date")).alias("d"), (-F.col("matchs")).alias("m"), F.col("club").alias("c"),
+                    F.col("buts"), F.col("note_moy"))
     latest = (snaps.groupBy("ID")
               .agg(F.min_by(F.struct("club", "buts", "matchs", "note_moy"), pref).alias("_p"))
               .select("ID", "_p.*"))
