@@ -17,6 +17,12 @@ PARTS = 65_536  # of each leaf's order; only one of them is sorted
 
 
 
+def _tokens(text: Column) -> Column:
+    """The number of words between white space."""
+    plain = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
+    return F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
+
+
 def budgets(leaves: DataFrame, levels: list[str], weights: list[dict[str, float]], total: float) -> DataFrame:
     """``leaves`` (the level columns and ``room``, the most tokens a leaf can
     give) with the tokens each shall give, as ``budget``.
@@ -58,11 +64,10 @@ def mix(documents: DataFrame, levels: dict[str, Column], weights: list[dict[str,
     never drawn. A column ``epoch`` of ``documents`` is replaced.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    text = F.trim(F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"\s+", " "))
-    tokens = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
     rows = documents.select(F.struct(*(c for c in documents.columns if c != "epoch")).alias("_row"), F.col(id_column).alias("_id"), *(
-        F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)), tokens.alias("_tokens"))
-    light = durable(rows.select("_id", *names, "_tokens").where("_tokens > 0"))
+        F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values(), strict=True)))
+    text = F.col("_row").getField(text_column)
+    light = durable(rows.select("_id", *names, _tokens(text).alias("_tokens")).where("_tokens > 0"))
     leaves = light.groupBy(names).agg(F.sum("_tokens").alias("_all")).withColumn("room", F.col("_all") * epochs)
     total = (light.agg(F.sum("_tokens")).first()[0] or 0) * share
     shares = budgets(durable(leaves), names, weights, total)
@@ -76,10 +81,11 @@ def mix(documents: DataFrame, levels: dict[str, Column], weights: list[dict[str,
     cut = (sums.withColumn("_upto", upto).where("_upto - _t < _rest")
            .groupBy(names).agg(F.max("_part").alias("_cut"), F.max(F.col("_upto") - F.col("_t")).alias("_before")))
     plan = durable(shares.join(cut, names, "left"))
-    drawn = rows.where("_tokens > 0").join(small(plan), names).withColumn("_part", part("_id"))
+    # Words are counted again only where the order is cut.
+    drawn = rows.where(text.rlike(r"\S")).join(small(plan), names).withColumn("_part", part("_id"))
     within = Window.partitionBy(names).orderBy(order("_id"), "_id").rowsBetween(Window.unboundedPreceding, -1)
-    edge = drawn.where("_part = _cut").withColumn("_last", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0)) < F.col("_rest"))
+    edge = drawn.where("_part = _cut").withColumn("_tokens", _tokens(text)).withColumn("_last", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0)) < F.col("_rest"))
     sure = drawn.where("_cut IS NULL OR _part != _cut").withColumn("_last", F.coalesce(F.col("_part") < F.col("_cut"), F.lit(False)))
     times = F.col("_whole") + F.col("_last").cast("int")
-    return (sure.unionByName(edge).withColumn("_times", times).where("_times > 0")
+    return (sure.unionByName(edge.drop("_tokens")).withColumn("_times", times).where("_times > 0")
             .select("_row.*", F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("epoch")))
