@@ -50,8 +50,3 @@ def elapsed_hours(later: Column, earlier: Column) -> Column:
 def per_hour(total: Column, hours: Column) -> Column:
     """total / hours; null for a null operand or a zero divisor."""
     return ratio_or_null(total, hours)
-
-
-def round_half_away(x: Column, places: int) -> Column:
-    """Round a double half away from zero to ``places`` decimals."""
-    return F.round(x, places)

@@ -77,7 +77,7 @@ def sentiment_hits(texts: DataFrame, lexicon: DataFrame, text_col: str = "tweet"
     negator position lies among the ``window`` positions before it, which is
     decided after the lexicon join, so only hits are tested.
     """
-    lex = F.broadcast(prepare_lexicon(lexicon))
+    lex = prepare_lexicon(lexicon)
     with_tokens = (texts.where(F.col(text_col).isNotNull())
                    .select(*text_key(F.col(text_col)), tokens(F.col(text_col)).alias("_toks"))
                    .select(*TEXT_KEY, "_toks", _negator_positions(F.col("_toks"), rules).alias("_neg")))

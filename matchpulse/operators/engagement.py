@@ -25,7 +25,7 @@ def club_daily(formatted: DataFrame) -> DataFrame:
 
 def league_of(clubs: DataFrame) -> DataFrame:
     """``(club, league_id)`` of the caller's list: small and fixed-size."""
-    return F.broadcast(clubs.select("club", "league_id").where(F.col("club").isNotNull()).dropDuplicates(["club"]))
+    return clubs.select("club", "league_id").where(F.col("club").isNotNull()).dropDuplicates(["club"])
 
 
 def rank_daily(daily: DataFrame, clubs: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ iteration is a join and an aggregation, and the lineage is cut with
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 CHECKPOINT_EVERY = 5
 
 
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
             .distinct().checkpoint())
     labels = both.select(F.col("src").alias("club")).distinct().withColumn("label", F.col("club")).checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         offered = (both.join(labels.withColumnRenamed("club", "src"), "src")
                    .select(F.col("dst").alias("club"), F.col("label")))
         updated = (labels.unionByName(offered).groupBy("club").agg(F.min("label").alias("label")))
@@ -59,7 +60,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     teleport = (1.0 - damping) / n
     ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     last = ranks
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         incoming = (e.join(ranks.withColumnRenamed("club", "src"), "src")
                     .groupBy(F.col("dst").alias("club")).agg(F.sum(F.col("score") * F.col("share")).alias("_in")))
         ranks = nodes.join(incoming, "club", "left").select(

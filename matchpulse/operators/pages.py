@@ -13,7 +13,7 @@ STORED_PAYLOAD_COLUMNS = ("league", "season", "page", "fetch_id", "fetched_at",
 
 def listed_clubs(clubs: DataFrame) -> DataFrame:
     """Distinct club names of the caller's list: a small, fixed-size table."""
-    return F.broadcast(clubs.select("club").where(F.col("club").isNotNull()).distinct())
+    return clubs.select("club").where(F.col("club").isNotNull()).distinct()
 
 
 def raw_players_from_pages(parsed: DataFrame, clubs: DataFrame, season: str | None = "2026") -> DataFrame:
@@ -36,11 +36,6 @@ def latest_payloads(pages: DataFrame) -> DataFrame:
             .select("league", "season", "page", "_f.fetch_id", "_f.fetched_at", "_f.http_status", "_f.payload"))
 
 
-def validate_fetches(pages: DataFrame) -> DataFrame:
-    """``fetch_id, verdict, entries`` for every fetch."""
-    return api.parse_fetches(pages).select("fetch_id", "verdict", "entries")
-
-
 def count_players_per_page(parsed: DataFrame, clubs: DataFrame) -> DataFrame:
     """Per usable page: its entries and those whose first team is listed."""
     pages = api.latest_usable_pages(parsed)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchpulse.functions.metrics import ratio_or_null, ratio_or_zero
+from matchpulse.functions.metrics import ratio_or_zero
 from matchpulse.functions.parsing import parse_height, parse_rating
 from matchpulse.sources.tables import FORMATTED_PLAYERS, PLAYER_FIELDS, RAW_PLAYERS
 
@@ -51,20 +51,3 @@ def format_players(raw: DataFrame) -> DataFrame:
         "note_moy": parse_rating(F.col("note_moy")),
     })
     return typed.select(*FORMATTED_PLAYER_COLUMNS)
-
-
-def player_day_order() -> list[Column]:
-    """Preference among a player's rows of one day: most matches, then most
-    minutes, then the smallest club name."""
-    return [F.col("matchs").desc(), F.col("minutes").desc(), F.col("club").asc()]
-
-
-def one_row_per_player_day(snapshots: DataFrame) -> DataFrame:
-    """A player-day is an ID and run_date; keep its preferred row, nulls read as 0."""
-    filled = zero_fill(snapshots)
-    w = Window.partitionBy("ID", "run_date").orderBy(*player_day_order())
-    return filled.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def safe_rate(numerator: str, denominator: str) -> Column:
-    return ratio_or_null(F.col(numerator), F.col(denominator))

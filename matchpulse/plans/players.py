@@ -188,8 +188,8 @@ def club_list_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy(F.col("s")["team"]["name"].alias("name")).count().withColumn("source", F.lit("pages")))
     names = tweets.unionByName(players).unionByName(stats).where(F.col("name").isNotNull())
     clubs = ctx.table("clubs").select("club", "club_id")
-    unmatched = names.join(F.broadcast(clubs.select(F.col("club").alias("name"))), "name", "left_anti")
-    forms = F.broadcast(clubs.select(text_form(F.col("club")).alias("_form"), "club", "club_id")
+    unmatched = names.join(clubs.select(F.col("club").alias("name")), "name", "left_anti")
+    forms = (clubs.select(text_form(F.col("club")).alias("_form"), "club", "club_id")
                         .groupBy("_form").agg(F.min_by("club", "club_id").alias("candidate")))
     keyed = unmatched.withColumn("_form", text_form(F.col("name")))
     return (keyed.join(forms, "_form", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -56,15 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def default_lake_root(spark: SparkSession, data_dir: str) -> str:
-    """Zones of one input folder: a stable sub-folder of the checkpoint root.
+    """Zones of one input folder, in the same place for every session.
 
-    Keyed by the input folder so that runs over different inputs in one
-    session never read each other's completed dates.
+    The place is ``spark.matchpulse.lake.root`` or else ``spark.checkpoint.dir``,
+    so a restarted job finds its completed dates and stream progress. Each
+    input folder has a sub-folder of its own. Only a local session that names
+    neither gets a private folder, which ends with it.
     """
-    configured = spark.conf.get("spark.matchpulse.lake.root", None)
-    if configured:
-        return configured.rstrip("/")
-    import hashlib
-
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/matchpulse-lake-{digest}"
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    root = (spark.conf.get("spark.matchpulse.lake.root", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or checkpoint_root(spark))
+    # Checkpoints of Spark itself need the folder to be set as well.
+    checkpoint_root(spark)
+    return f"{root.rstrip('/')}/matchpulse-lake-{digest}"

@@ -64,8 +64,8 @@ VERDICTS = ("http_error", "not_json", "api_error", "wrong_request", "empty", "ok
 
 def is_json_object(payload: Column) -> Column:
     """True when the text is one complete JSON object."""
-    body = F.trim(payload)
-    return (F.json_object_keys(payload).isNotNull()
+    body = F.trim(payload, F.lit(" \t\r\n"))
+    return (F.json_object_keys(body).isNotNull()
             & body.startswith("{") & body.endswith("}"))
 
 

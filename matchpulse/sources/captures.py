@@ -139,7 +139,7 @@ def mark_kept(cards: DataFrame) -> DataFrame:
 
 def club_of_url(clubs: DataFrame, base: str = PROFILE_BASE) -> DataFrame:
     """``(url, club)`` of the caller's club list: a small fixed-size table."""
-    return F.broadcast(clubs.select(F.concat(F.lit(base), F.col("handle")).alias("url"), F.col("club"))
+    return (clubs.select(F.concat(F.lit(base), F.col("handle")).alias("url"), F.col("club"))
                        .where(F.col("url").isNotNull()))
 
 

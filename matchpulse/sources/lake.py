@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MARKER = "_SUCCESS"
+# Tells which folders a write has left as they were.
+NOTE = "_BEFORE_WRITE"
 
 
 def _date_text(d) -> str:
@@ -83,6 +85,17 @@ class Lake:
             list(pool.map(self._touch, paths))
 
     # -- writes ------------------------------------------------------------------
+    def _noted(self, table_path: str, dates: list[dt.date]) -> list[dt.date]:
+        """Those of ``dates`` that have a folder, each now with a note in it. A
+        write that replaces the folder also removes the note."""
+        jvm, fs, _ = self._hadoop(table_path)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/run_date=*")) or []
+        names = {status.getPath().getName().split("=", 1)[1] for status in found}
+        stored = [d for d in dates if d.isoformat() in names]
+        for d in stored:
+            self._touch(f"{table_path}/run_date={d.isoformat()}/{NOTE}")
+        return stored
+
     def write_dates(self, df: DataFrame, table_path: str, dates: Iterable | None = None,
                     partition_col: str = "run_date") -> list[dt.date]:
         """Replace the partitions of ``dates`` (all dates in ``df`` if None) and mark them.
@@ -96,11 +109,16 @@ class Lake:
             dates = [r[0] for r in df.select(partition_col).distinct().collect()]
         dates = sorted({dt.date.fromisoformat(_date_text(d)) for d in dates if d is not None})
         df = df.where(F.col(partition_col).isin(dates)) if dates else df.limit(0)
+        stored = self._noted(table_path, dates)
         (df.hint("rebalance", partition_col)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
            .parquet(table_path))
+        # A folder that still has its note got no new rows: its date is empty now.
+        for d in stored:
+            if self.exists(f"{table_path}/run_date={d.isoformat()}/{NOTE}"):
+                self.write_one_date(df.limit(0), table_path, d, partition_col)
         self.mark_complete(table_path, dates)
         return list(dates)
 
@@ -123,11 +141,6 @@ class Lake:
             df = df.where(F.col("run_date").isin(ds)) if ds else df.limit(0)
         return df
 
-    def read_or_empty(self, table_path: str, schema: StructType, dates: Iterable | None = None) -> DataFrame:
-        if not self.exists(table_path):
-            return self.spark.createDataFrame([], schema)
-        return self.read(table_path, schema, dates)
-
 
 # -- CSV export -----------------------------------------------------------------
 CSV_OPTIONS = {

@@ -2,7 +2,7 @@
 
 Every job reads its input as a file stream and handles each micro-batch in
 ``foreachBatch``. A batch's output is written into its own partition
-``batch_id=N`` of an output table with dynamic partition overwrite, so a batch
+``batch_id=N`` of an output table, which the write replaces, so a batch
 replayed after a failure replaces what it wrote before instead of adding to
 it; the stream's checkpoint records which batches are done, so a restart
 resumes without loss. Results are read back as ordinary tables.
@@ -13,29 +13,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
-    """Replace batch ``batch_id``'s partition of the table at ``path``."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH, *partition_cols).parquet(path))
+    """Replace batch ``batch_id``'s partition of the table at ``path``, also by no rows."""
+    (df.drop(BATCH).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(f"{path}/{BATCH}={batch_id}"))
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """All batches written so far (with ``batch_id``), or None before the first."""
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """All batches written so far (with ``batch_id``), or None before the first.
+    The schema is given, as batches may have written no file yet."""
     from matchpulse.sources.lake import Lake
 
     if not Lake(spark, path).exists(path):
         return None
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spark.read.option("basePath", path).schema(schema).parquet(path)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from matchpulse.functions.parsing import parse_compact_count
 from matchpulse.functions.sentiment import with_sentiment
@@ -25,6 +26,11 @@ from matchpulse.sources.tables import CAPTURES, PLAYER_PAGES, PLAYER_SNAPSHOTS,
 from matchpulse.streaming.batches import BATCH, read_batches, run_stream, write_batch
 
 
+# Partial results as stored, by batch.
+WINDOWS = f"club string, window_start timestamp, window_end timestamp, rows long, reactions long, max_followers long, {BATCH} long"
+SENTIMENTS = f"club string, window_start timestamp, rows long, total decimal(20,4), {BATCH} long"
+
+
 def _paths(ctx: JobContext, name: str) -> tuple[str, str]:
     base = ctx.lake.path("streams", name)
     return base, f"{base}/_checkpoint"
@@ -38,11 +44,11 @@ def _new_rows(spark: SparkSession, rows: DataFrame, seen_path: str, batch_id: in
     """Rows of this batch (distinct) not stored by any other batch; the run
     dates of the batch prune the stored rows that are compared."""
     rows = rows.select(*RAW_TWEET_COLUMNS).dropDuplicates()
-    seen = read_batches(spark, seen_path)
+    seen = read_batches(spark, seen_path, RAW_BATCHES)
     if seen is None:
         return rows
     dates = rows.select("run_date").distinct()
-    earlier = (seen.where(F.col(BATCH) != batch_id).join(F.broadcast(dates), "run_date", "left_semi")
+    earlier = (seen.where(F.col(BATCH) != batch_id).join(dates, "run_date", "left_semi")
                .select(*RAW_TWEET_COLUMNS))
     return rows.join(earlier, _same_row(rows, earlier, RAW_TWEET_COLUMNS), "left_anti")
 
@@ -59,7 +65,7 @@ def stream_dedup_sightings(spark: SparkSession, data_dir: str, lake_root: str |
         write_batch(fresh, out, batch_id, ("run_date",))
 
     run_stream(spark, table_path(data_dir, "tweet_snapshots"), RAW_TWEETS, checkpoint, handle)
-    return read_batches(spark, out).select(*RAW_TWEET_COLUMNS)
+    return read_batches(spark, out, RAW_BATCHES).select(*RAW_TWEET_COLUMNS)
 
 
 # -- windowed aggregates ------------------------------------------------------------
@@ -80,7 +86,7 @@ def stream_club_engagement_windows(spark: SparkSession, data_dir: str, lake_root
         write_batch(partial, out, batch_id)
 
     run_stream(spark, table_path(data_dir, "tweet_snapshots"), RAW_TWEETS, checkpoint, handle)
-    return (read_batches(spark, out).groupBy("club", "window_start", "window_end")
+    return (read_batches(spark, out, WINDOWS).groupBy("club", "window_start", "window_end")
             .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("reactions").cast("bigint").alias("reactions"),
                  F.max("max_followers").alias("max_followers")))
 
@@ -99,15 +105,16 @@ def stream_sentiment_alerts(spark: SparkSession, data_dir: str, lake_root: str |
         write_batch(fresh, seen, batch_id, ("run_date",))
         scored = with_sentiment(fresh, lexicon).where(F.col("sentiment").isNotNull())
         partial = (scored.groupBy("club", F.window("request_time", "1 hour")["start"].alias("window_start"))
-                   .agg(F.count(F.lit(1)).alias("rows"), F.sum("sentiment").alias("total")))
+                   .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("sentiment").cast("decimal(10,4)")).alias("total")))
         write_batch(partial, out, batch_id)
 
     run_stream(spark, table_path(data_dir, "tweet_snapshots"), RAW_TWEETS, checkpoint, handle)
-    windows = (read_batches(spark, out).groupBy("club", "window_start")
+    windows = (read_batches(spark, out, SENTIMENTS).groupBy("club", "window_start")
                .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("total").alias("total")))
-    mean = F.col("total") / F.col("rows")
-    return (windows.where((F.col("rows") >= min_rows) & (mean <= threshold))
-            .select("club", "window_start", "rows", mean.alias("mean_sentiment")))
+    # Scores have four places, so decimals add up exactly.
+    negative = F.col("total") <= F.lit(threshold).cast("decimal(10,4)") * F.col("rows")
+    return (windows.where((F.col("rows") >= min_rows) & negative)
+            .select("club", "window_start", "rows", (F.col("total").cast("double") / F.col("rows")).alias("mean_sentiment")))
 
 
 # -- upserts into keyed tables ---------------------------------------------------------
@@ -118,10 +125,10 @@ def _upsert(spark: SparkSession, table: str, batch_rows: DataFrame, key_bucket,
     """Merge a batch into a keyed table stored by bucket: only the buckets the
     batch touches are read, merged with it and replaced."""
     rows = batch_rows.withColumn("_bucket", key_bucket)
-    stored = read_batches(spark, table)
+    stored = read_batches(spark, table, rows.schema)
     if stored is not None:
         touched = rows.select("_bucket").distinct()
-        rows = rows.unionByName(stored.join(F.broadcast(touched), "_bucket", "left_semi").select(*rows.columns))
+        rows = rows.unionByName(stored.join(touched, "_bucket", "left_semi").select(*rows.columns))
     merged = reduce(rows.drop("_bucket"))
     merged = merged.withColumn("_bucket", key_bucket).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -167,50 +174,49 @@ def stream_payload_landing(spark: SparkSession, data_dir: str, lake_root: str |
 
 # -- captures: hold each visit until it is complete --------------------------------------
 SNAPSHOTS_PER_VISIT = 3
-# How long an incomplete visit waits for its other snapshots after its first
-# capture arrived (arrival time, not fetch time, so late or reordered input
-# never releases a visit early).
-HOLD_SECONDS = 3600
-FLUSH = -1
+# The rows of visits that still lack snapshots when the input ends; each run
+# replaces them, so snapshots that arrive later are never lost.
+PENDING = -1
+SEEN = StructType([*CAPTURES.fields, StructField(BATCH, LongType())])
+VISITS = StructType([StructField("url", StringType()), StructField("visit_id", LongType()), StructField(BATCH, LongType())])
+RAW_BATCHES = StructType([*RAW_TWEETS.fields, StructField(BATCH, LongType())])
 
 
 def _release(spark: SparkSession, seen_path: str, done_path: str, out_path: str, clubs: DataFrame,
              batch_id: int, final: bool) -> None:
-    """Turn visits that are complete (all snapshots seen), held too long, or,
-    on ``final`` (the available input is exhausted), still pending, into raw
-    tweet rows, once each."""
-    seen = read_batches(spark, seen_path).dropDuplicates(["capture_id"])
+    """Turn visits whose snapshots have all arrived into raw tweet rows, once
+    each; on ``final`` (the available input is exhausted), those that still wait."""
+    keyed = read_batches(spark, seen_path, SEEN).withColumn("visit_id", F.col("capture_id") - F.col("snapshot_no"))
     visit = ["url", "visit_id"]
-    keyed = seen.withColumn("visit_id", F.col("capture_id") - F.col("snapshot_no"))
-    states = keyed.groupBy(*visit).agg(F.count_distinct("snapshot_no").alias("_n"),
-                                       F.min("_arrived").alias("_a0"))
-    held_since = F.current_timestamp() - F.expr(f"INTERVAL {HOLD_SECONDS} SECONDS")
-    ready = states.where(F.lit(final) | (F.col("_n") >= SNAPSHOTS_PER_VISIT) | (F.col("_a0") < held_since))
-    done = read_batches(spark, done_path)
+    ready = keyed.groupBy(*visit).agg(F.count_distinct("snapshot_no").alias("_n"))
+    if not final:
+        ready = ready.where(F.col("_n") >= SNAPSHOTS_PER_VISIT)
+    done = read_batches(spark, done_path, VISITS)
     if done is not None:
         ready = ready.join(done.where(F.col(BATCH) != batch_id).select(*visit), visit, "left_anti")
     ready = ready.select(*visit).checkpoint()
-    captures = keyed.join(ready, visit, "left_semi").drop("visit_id", BATCH, "_arrived")
+    # The page texts are read for the visits released now only.
+    captures = keyed.join(ready, visit, "left_semi").drop("visit_id", BATCH).dropDuplicates(["capture_id"])
     write_batch(cap.raw_tweets_from_captures(captures, clubs), out_path, batch_id)
-    write_batch(ready, done_path, batch_id)
+    if not final:
+        write_batch(ready, done_path, batch_id)
 
 
 def stream_ingest_captures(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Profile captures ingested as a stream into raw tweet rows. A visit is
-    held until all its snapshots arrived (or a time limit passed); copies of a
-    capture delivered again change nothing."""
+    held until all its snapshots arrived or the input ends; copies of a capture
+    delivered again change nothing, and late snapshots complete their visit."""
     ctx = JobContext(spark, data_dir, lake_root, FETCHED)
     base, checkpoint = _paths(ctx, "ingest_captures")
     seen, done, out = f"{base}/captures", f"{base}/visits_done", f"{base}/raw_tweets"
     clubs = ctx.table("clubs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropDuplicates(["capture_id"]).withColumn("_arrived", F.current_timestamp())
-        write_batch(arrived, seen, batch_id)
+        write_batch(batch.dropDuplicates(["capture_id"]), seen, batch_id)
         _release(spark, seen, done, out, clubs, batch_id, final=False)
 
     run_stream(spark, table_path(data_dir, "captures"), CAPTURES, checkpoint, handle)
-    if read_batches(spark, seen) is not None:
-        _release(spark, seen, done, out, clubs, FLUSH, final=True)
-        return read_batches(spark, out, None).select(*RAW_TWEET_COLUMNS)
+    if read_batches(spark, seen, SEEN) is not None:
+        _release(spark, seen, done, out, clubs, PENDING, final=True)
+        return read_batches(spark, out, RAW_BATCHES).select(*RAW_TWEET_COLUMNS)
     return spark.createDataFrame([], RAW_TWEETS)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matchpulse.plans import captures, core, daily
+from matchpulse.session import default_lake_root
 from matchpulse.sources.lake import Lake, read_csv, write_csv
 from matchpulse.sources.tables import COMBINED
 from matchpulse.streaming import jobs as streams
@@ -43,6 +45,42 @@ def test_dynamic_write_replaces_only_written_dates(spark, tmp_path):
     assert got == [(2, d2), (3, d1)]
 
 
+def test_every_date_given_is_replaced(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    path = lake.path("raw", "t")
+    d1, d2, d3 = (dt.date(2026, 9, d) for d in (1, 2, 3))
+    df = spark.createDataFrame([(1, d1), (2, d2), (3, d3)], "x int, run_date date")
+    lake.write_dates(df, path)
+    lake.write_dates(df.where("x = 3").withColumn("x", F.lit(4)), path, [d1, d3])
+    assert sorted(_rows(lake.read(path, df.schema))) == [(2, d2), (4, d3)]
+    assert lake.complete_dates(path) == {d1, d2, d3}
+
+
+def test_lake_has_the_same_place_in_every_session(spark, tmp_path):
+    root = default_lake_root(spark, str(tmp_path))
+    assert root.rsplit("/", 1)[0] == spark.conf.get("spark.checkpoint.dir")
+    assert root == default_lake_root(spark.newSession(), f"{tmp_path}/")
+    assert root != default_lake_root(spark, str(tmp_path / "other"))
+
+
+def test_late_snapshots_complete_their_visits(spark, sf01, tmp_path):
+    """Each snapshot number comes in a file of its own, the last in a later run."""
+    folder = tmp_path / "in" / "captures.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(pq.read_table(f"{sf01}/clubs.parquet"), tmp_path / "in" / "clubs.parquet")
+    table, lake = pq.read_table(f"{sf01}/captures.parquet"), str(tmp_path / "lake")
+    want = canon(_rows(captures.ingest_tweets(spark, sf01, lake_root=str(tmp_path / "batch"))))
+    spark.conf.set("spark.matchpulse.stream.maxFilesPerTrigger", "1")
+    try:
+        for numbers in ((0, 1), (2,)):
+            for n in numbers:
+                pq.write_table(table.filter(pc.equal(table["snapshot_no"], n)), folder / f"part-{n}.parquet")
+            got = canon(_rows(streams.stream_ingest_captures(spark, str(tmp_path / "in"), lake_root=lake)))
+            assert (got == want) == (2 in numbers)
+    finally:
+        spark.conf.unset("spark.matchpulse.stream.maxFilesPerTrigger")
+
+
 def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     # Made-up values that need quoting: commas, quotes, line breaks, empty and null text.
     df = spark.createDataFrame(
