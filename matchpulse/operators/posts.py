@@ -141,17 +141,19 @@ def outliers(posts: DataFrame, min_posts: int = 10, sigmas: float = 3.0) -> Data
 def bursts(posts: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Group each club's posts into bursts with gaps of at most ``gap_seconds``.
 
-    Posts are first reduced to distinct (club, posting_time) with counts, so
-    the ordered window sees one row per instant, not per post.
+    Posts within one slot of ``gap_seconds`` always share a burst, so they are
+    aggregated by slot first. Only the slots are put in order, and their number
+    depends on the time covered, not on the number of posts.
     """
-    instants = posts.groupBy("club", "posting_time").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("club").orderBy("posting_time")
-    gap = F.unix_micros("posting_time") - F.unix_micros(F.lag("posting_time").over(w))
-    starts = instants.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
+    gap = gap_seconds * 1_000_000
+    slots = (posts.groupBy("club", F.floor(F.unix_micros("posting_time") / gap).alias("_slot"))
+             .agg(F.min("posting_time").alias("_from"), F.max("posting_time").alias("_to"), F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("club").orderBy("_slot")
+    pause = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(w))
+    starts = slots.withColumn("_new", F.when(pause <= gap, 0).otherwise(1))
     numbered = starts.withColumn("_burst", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy("club", "_burst")
-            .agg(F.min("posting_time").alias("burst_start"), F.max("posting_time").alias("burst_end"),
-                 F.sum("_n").alias("posts"))
+            .agg(F.min("_from").alias("burst_start"), F.max("_to").alias("burst_end"), F.sum("_n").alias("posts"))
             .select("club", "burst_start", "burst_end", F.col("posts").cast("bigint").alias("posts")))
 
 
@@ -160,11 +162,20 @@ def sample_posts(posts: DataFrame, seed: int, fraction: float = 0.01) -> DataFra
     max(1, round-half-up(fraction * n)) posts, each equally likely.
 
     Posts are ordered by a seeded hash of their key, which is a uniform
-    random permutation, and each club keeps the first k of that order.
+    random permutation, and each club keeps the first k of that order. The
+    order is cut into 65,536 ranges. Posts are counted by range, whole ranges
+    are taken up to the one that holds the k-th post, and no task sorts more
+    than a range.
     """
-    counts = posts.groupBy("club").agg(F.count(F.lit(1)).alias("_n"))
-    k = F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(fraction) + F.lit(0.5))).cast("int")
-    keyed = (posts.join(counts.select("club", k.alias("_k")), "club")
-             .withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in POST_KEY])))
-    picked = top_k_per_group(keyed, ["club"], [F.col("_h"), F.col("tweet")], F.col("_k"), "_rank")
-    return picked.select(*POST_KEY, "likes")
+    keyed = posts.select(*POST_KEY, "likes", F.xxhash64(F.lit(seed), *POST_KEY).alias("_h")).withColumn(
+        "_range", F.shiftright("_h", 48))
+    ranges = keyed.groupBy("club", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    club = Window.partitionBy("club")
+    upto = F.sum("_n").over(club.orderBy("_range"))
+    k = F.greatest(F.lit(1), F.floor(F.sum("_n").over(club) * F.lit(fraction) + F.lit(0.5)))
+    edges = (ranges.select("club", F.col("_range").alias("_edge"), (k - (upto - F.col("_n"))).alias("_left"), "_n")
+             .where(F.col("_left").between(1, F.col("_n"))).drop("_n"))
+    near = keyed.join(edges, "club").where(F.col("_range") <= F.col("_edge"))
+    rank = F.row_number().over(Window.partitionBy("club", "_range").orderBy("_h", "tweet", "posting_time"))
+    return (near.withColumn("_rank", rank).where((F.col("_range") < F.col("_edge")) | (F.col("_rank") <= F.col("_left")))
+            .select(*POST_KEY, "likes"))

@@ -1,7 +1,8 @@
 """Near-duplicate texts by MinHash with banding, verified exactly.
 
-Each text's set of distinct words gets ``bands * rows`` MinHash values (one
-array function per text). Texts whose signatures agree on all values of some
+Texts with equal word sets are grouped first, so many copies of one wording
+cost as much as one. Each distinct word set gets ``bands * rows`` MinHash values (one
+array function per set). Sets whose signatures agree on all values of some
 band become candidate pairs through an equi-join on (band, band hash), and
 every candidate is checked with the exact Jaccard similarity of the two word
 sets, so no pair below the threshold is returned. With 20 bands of 5 rows a
@@ -15,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchpulse.functions.text import tokens
+from matchpulse.session import checkpoint_root
 
 
 def word_sets(texts: DataFrame, min_words: int = 5) -> DataFrame:
-    """``(tweet, words)`` for distinct texts with at least ``min_words`` distinct tokens."""
-    words = F.array_distinct(tokens(F.col("tweet")))
+    """``(tweet, words, set_id)`` for distinct texts with at least ``min_words``
+    distinct tokens; equal word sets have the same ``set_id``."""
+    words = F.array_sort(F.array_distinct(tokens(F.col("tweet"))))
     return (texts.where(F.col("tweet").isNotNull()).select("tweet").distinct()
-            .select("tweet", words.alias("words")).where(F.size("words") >= min_words))
+            .select("tweet", words.alias("words")).where(F.size("words") >= min_words)
+            .withColumn("set_id", F.unhex(F.md5(F.array_join("words", " ")))))
 
 
 def _min_hash(seed: int):
@@ -30,24 +34,31 @@ def _min_hash(seed: int):
     return F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(F.lit(seed), w)))
 
 
+def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``(a, b, jaccard)`` for pairs ``a < b`` of the distinct sets ``(set_id, words)``."""
+    mins = [_min_hash(seed) for seed in range(bands * rows)]
+    signed = sets.select("set_id", F.array(*mins).alias("sig"))
+    keys = F.array(*[F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows + 1, rows)) for b in range(bands)])
+    # Only short ids meet under the band keys; the words follow for candidates.
+    banded = signed.select("set_id", F.explode_outer(keys).alias("key"))
+    met = (banded.withColumnRenamed("set_id", "a").join(banded.withColumnRenamed("set_id", "b"), "key")
+           .where("a < b").select("a", "b").distinct())
+    words = lambda side: sets.select(F.col("set_id").alias(side), F.col("words").alias(f"w{side}"))
+    jaccard = F.size(F.array_intersect("wa", "wb")).cast("double") / F.size(F.array_union("wa", "wb"))
+    return (met.join(words("a"), "a").join(words("b"), "b").select("a", "b", jaccard.alias("jaccard"))
+            .where(F.col("jaccard") >= threshold))
+
+
 def near_duplicates(texts: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5,
                     min_words: int = 5) -> DataFrame:
     """Pairs ``tweet_a < tweet_b`` whose word sets have Jaccard similarity >= ``threshold``."""
-    sets = word_sets(texts, min_words)
-    mins = [_min_hash(seed) for seed in range(bands * rows)]
-    signed = sets.select("tweet", "words", F.array(*mins).alias("sig"))
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("key"))
-        for b in range(bands)])
-    banded = signed.select("tweet", "words", F.explode_outer(band_keys).alias("_b")).select(
-        "tweet", "words", "_b.band", "_b.key")
-    a = banded.alias("a")
-    b = banded.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                         & (F.col("a.tweet") < F.col("b.tweet")))
-                  .select(F.col("a.tweet").alias("tweet_a"), F.col("b.tweet").alias("tweet_b"),
-                          F.col("a.words").alias("wa"), F.col("b.words").alias("wb"))
-                  .dropDuplicates(["tweet_a", "tweet_b"]))
-    jaccard = (F.size(F.array_intersect("wa", "wb")).cast("double") / F.size(F.array_union("wa", "wb")))
-    return (candidates.select("tweet_a", "tweet_b", jaccard.alias("jaccard"))
-            .where(F.col("jaccard") >= threshold))
+    checkpoint_root(texts.sparkSession)
+    members = word_sets(texts, min_words).checkpoint()
+    sets = members.groupBy("set_id").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
+    same = sets.where("n > 1").select(F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.lit(1.0).alias("jaccard"))
+    pairs = similar_sets(sets, threshold, bands, rows).unionByName(same)
+    side = lambda s: members.select(F.col("set_id").alias(s), F.col("tweet").alias(f"t{s}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            # Both orders of two texts with the same words arise; one is kept.
+            .where((F.col("a") != F.col("b")) | (F.col("ta") < F.col("tb")))
+            .select(F.least("ta", "tb").alias("tweet_a"), F.greatest("ta", "tb").alias("tweet_b"), "jaccard"))

@@ -133,7 +133,7 @@ def test_top_k_matches_full_sort(spark):
 def test_near_duplicates_against_brute_force(spark):
     base = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
     texts = [" ".join(base), " ".join(base[:-1] + ["lambda"]), " ".join(base[:6]),
-             " ".join(reversed(base)), "one two three four five", "one two three four six", "a b"]
+             " ".join(reversed(base)), " ".join(base[1:] + base[:1]), "one two three four five", "one two three four six", "a b"]
     df = spark.createDataFrame([(t,) for t in texts], "tweet string")
     got = {(r.tweet_a, r.tweet_b): r.jaccard for r in near_duplicates(df).collect()}
     want = {}
@@ -191,3 +191,32 @@ def test_tag_counts_by_hand(spark):
     words = {r.token: (r.posts, r.occurrences) for r in word_frequencies(posts).collect()}
     # Tokens drop punctuation at both ends, so "#Reds!" is the word "reds".
     assert words["reds"] == (2, 3) and words["go"] == (1, 1) and "" not in words
+
+
+def test_bursts_against_a_walk_over_sorted_posts(spark):
+    from matchpulse.operators.posts import bursts
+
+    start, minutes = dt.datetime(2026, 9, 1, 22, 30), [0, 0, 59, 119, 180, 241, 300, 1000, 1060, 1121]
+    posts = [("X", start + dt.timedelta(minutes=m)) for m in minutes] + [("Y", start)]
+    want = []
+    for club, at in sorted(posts):
+        if want and want[-1][0] == club and at - want[-1][2] <= dt.timedelta(hours=1):
+            want[-1][2:] = [at, want[-1][3] + 1]
+        else:
+            want.append([club, at, at, 1])
+    got = bursts(spark.createDataFrame(posts, "club string, posting_time timestamp")).collect()
+    assert sorted(list(r) for r in got) == want
+
+
+def test_sample_takes_the_same_exact_share_of_each_club(spark):
+    from matchpulse.operators.posts import sample_posts
+
+    sizes = {"big": 1250, "small": 3, "mid": 149}
+    at = dt.datetime(2026, 9, 1)
+    posts = spark.createDataFrame([(c, at, f"{c} {i}", i) for c, n in sizes.items() for i in range(n)],
+                                  "club string, posting_time timestamp, tweet string, likes long")
+    draw = lambda seed: sorted(tuple(r) for r in sample_posts(posts, seed).collect())
+    first = draw(1)
+    assert first == draw(1) != draw(2)
+    assert len(set(first)) == len(first)
+    assert {c: sum(r[0] == c for r in first) for c in sizes} == {"big": 13, "small": 1, "mid": 1}
