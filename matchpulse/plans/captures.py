@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchpulse.plans.context import FETCHED, RAW_TWEETS_ZONE, JobContext
+from matchpulse.session import checkpoint_root
 from matchpulse.sources import captures as cap
+from matchpulse.sources.lake import on_dates
 from matchpulse.sources.tables import RAW_TWEETS
 
 
-def ingest_tweet_rows(ctx: JobContext, dates=None, skip_complete: bool = False) -> list:
-    """Extract raw tweet rows from all captures and write the raw tweet zone.
+def ingest_tweet_rows(ctx: JobContext, skip_complete: bool = False) -> list:
+    """Extract raw tweet rows from the captures and write the raw tweet zone.
 
-    The rows are checkpointed once, so the HTML is parsed a single time even
-    though both the list of dates and the write need them. ``dates`` limits
-    the dates written; ``skip_complete`` leaves complete dates alone.
+    The date of each visit is known without its HTML, so the HTML is read for
+    the dates to be written only. ``skip_complete`` leaves complete dates alone.
+    Returns all dates that have visits of listed clubs.
     """
-    path = ctx.zone(RAW_TWEETS_ZONE)
-    rows = cap.raw_tweets_from_captures(ctx.table("captures"), ctx.table("clubs"))
-    if dates is not None:
-        wanted = set(dates)
-    else:
-        rows = rows.checkpoint()
-        wanted = {r[0] for r in rows.select("run_date").distinct().collect() if r[0] is not None}
+    path, captures, clubs = ctx.zone(RAW_TWEETS_ZONE), ctx.table("captures"), ctx.table("clubs")
+    checkpoint_root(ctx.spark)
+    visits = cap.visit_dates(captures, clubs).checkpoint()
+    wanted = {r[0] for r in visits.select("run_date").distinct().collect()}
     todo = wanted - (ctx.lake.complete_dates(path) if skip_complete else set())
     if todo:
-        ctx.lake.write_dates(rows, path, sorted(todo))
-    return sorted(wanted)
+        if todo != wanted:
+            visits = visits.where(on_dates(todo))
+            # A few days for each open date: one small value per day.
+            days = [r[0] for r in visits.select(F.explode(F.sequence("run_date", F.to_date("last_fetch")))).distinct().collect()]
+            captures = captures.where(cap.fetched_on(days))
+        ctx.lake.write_dates(cap.raw_tweets_from_captures(captures, clubs, visits=visits), path, todo)
+    return list(wanted)
 
 
 def ingest_tweets(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

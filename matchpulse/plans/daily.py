@@ -31,7 +31,7 @@ from matchpulse.plans.context import (
 from matchpulse.plans.pages import SEASON, ingest_player_rows, quarantine_unusable
 from matchpulse.sources import api_pages as api
 from matchpulse.sources import captures as cap
-from matchpulse.sources.lake import write_csv
+from matchpulse.sources.lake import on_dates, write_csv
 from matchpulse.sources.tables import COMBINED, FORMATTED_PLAYERS, FORMATTED_TWEETS, RAW_PLAYERS, RAW_TWEETS
 
 
@@ -122,20 +122,20 @@ def backfill_history(spark: SparkSession, data_dir: str, lake_root: str | None =
     tweet_dates = set(ingest_tweet_rows(ctx, skip_complete=True))
     player_dates = set(ingest_player_rows(ctx))
 
-    def refresh(zone, dates, build):
+    def refresh(zone, dates, build, rebalance=True):
         path = ctx.zone(zone)
-        todo = sorted(set(dates) - lake.complete_dates(path))
+        todo = set(dates) - lake.complete_dates(path)
         if todo:
-            lake.write_dates(build(todo), path, todo)
+            lake.write_dates(build(todo), path, todo, rebalance=rebalance)
 
     refresh(FORMAT_TWEETS_ZONE, tweet_dates, lambda ds: tw.format_tweets(
         lake.read(ctx.zone(RAW_TWEETS_ZONE), RAW_TWEETS, ds), ctx.table("lexicon")))
     refresh(FORMAT_PLAYERS_ZONE, player_dates, lambda ds: pl.format_players(
         lake.read(ctx.zone(RAW_PLAYERS_ZONE), RAW_PLAYERS, ds).select(*pl.RAW_PLAYER_COLUMNS[:22], "run_date")))
-    both = sorted(tweet_dates & player_dates)
+    both = sorted(tweet_dates & player_dates - {None})
     refresh(COMBINED_ZONE, both, lambda ds: cmb.combine(
         lake.read(ctx.zone(FORMAT_TWEETS_ZONE), FORMATTED_TWEETS, ds),
-        lake.read(ctx.zone(FORMAT_PLAYERS_ZONE), FORMATTED_PLAYERS, ds)))
+        lake.read(ctx.zone(FORMAT_PLAYERS_ZONE), FORMATTED_PLAYERS, ds)), rebalance=False)
     return lake.read(ctx.zone(COMBINED_ZONE), COMBINED, both)
 
 
@@ -148,9 +148,9 @@ def incremental_format_tweets(spark: SparkSession, data_dir: str, lake_root: str
     ctx = JobContext(spark, data_dir, lake_root)
     raw = ctx.table("tweet_snapshots")
     path = ctx.zone(FORMAT_TWEETS_ZONE)
-    dates = sorted(r[0] for r in raw.select("run_date").distinct().collect() if r[0] is not None)
-    todo = sorted(set(dates) - ctx.lake.complete_dates(path))
+    dates = {r[0] for r in raw.select("run_date").distinct().collect()}
+    todo = dates - ctx.lake.complete_dates(path)
     if todo:
-        fresh = tw.format_tweets(raw.where(F.col("run_date").isin(todo)), ctx.table("lexicon"))
+        fresh = tw.format_tweets(raw.where(on_dates(todo)), ctx.table("lexicon"))
         ctx.lake.write_dates(fresh, path, todo)
     return ctx.lake.read(path, FORMATTED_TWEETS, dates)

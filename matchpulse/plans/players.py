@@ -13,6 +13,7 @@ from matchpulse.operators import player_history as ph
 from matchpulse.operators import posts as ps
 from matchpulse.operators.skew import top_k_per_group
 from matchpulse.plans.context import JobContext
+from matchpulse.session import checkpoint_root
 from matchpulse.sources import api_pages as api
 from matchpulse.sources.tables import PLAYER_COLUMNS
 
@@ -39,39 +40,51 @@ def player_latest_stats(spark: SparkSession, data_dir: str, lake_root: str | Non
     """One current row per player from snapshots and fetched pages, latest
     run date winning; kept as the current-player table in the lake."""
     ctx = JobContext(spark, data_dir, lake_root)
-    path = ctx.lake.path("current", "players")
-    rows = player_sources(ctx)
-    if ctx.lake.exists(path):
-        rows = rows.select(*ph.LATEST_COLUMNS).unionByName(spark.read.parquet(path).select(*ph.LATEST_COLUMNS))
-    merged = ph.latest_per_player(rows).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path, rows = ctx.lake.path("current", "players"), player_sources(ctx)
+    if stored := ctx.lake.latest_version(path):
+        rows = rows.select(*ph.LATEST_COLUMNS).unionByName(spark.read.parquet(stored).select(*ph.LATEST_COLUMNS))
+    return spark.read.parquet(ctx.lake.write_version(ph.latest_per_player(rows), path))
+
+
+SPELLS = "ID long, club string, valid_from date, valid_to date, is_current boolean, days long"
 
 
 def player_club_history(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """One row per continuous club spell of each player, with validity dates.
 
-    The history table is kept in the lake with the last run date it covers
-    and the number of player-days up to that date. Later run dates extend or
-    close each player's open spell while closed spells are carried over
-    unchanged; if the player-days up to the covered date changed (a late or
-    corrected date), the history is rebuilt.
+    Closed spells are stored once, in a folder for the run date that closed
+    them. The table of open spells is small and replaced each time; it also says
+    which run date it covers and how many player-days there were up to then.
+    Later run dates extend or close open spells. If the player-days up to the
+    covered date changed (a late or corrected date), a new history is built.
     """
     ctx = JobContext(spark, data_dir, lake_root)
-    path, coverage = ctx.lake.path("current", "club_history"), ctx.lake.path("current", "club_history_coverage")
+    checkpoint_root(spark)
+    opened, closed = ctx.lake.path("current", "open_spells"), ctx.lake.path("current", "closed_spells")
     days = ph.player_days(ctx.table("player_snapshots")).checkpoint()
-    history = None
-    if ctx.lake.exists(path) and ctx.lake.exists(coverage):
-        covered, counted = spark.read.parquet(coverage).first()
-        if covered is not None and days.where(F.col("run_date") <= F.lit(covered)).count() == counted:
-            fresh = days.where(F.col("run_date") > F.lit(covered))
-            history = ph.extend_spells(spark.read.parquet(path), fresh).checkpoint()
-    if history is None:
-        history = ph.club_spells(days).checkpoint()
-    history.write.mode("overwrite").parquet(path)
-    days.agg(F.max("run_date").alias("covered"), F.count(F.lit(1)).alias("days")).write.mode(
-        "overwrite").parquet(coverage)
-    return spark.read.parquet(path)
+    last, count = days.agg(F.max("run_date"), F.count(F.lit(1))).first()
+    if last is None:
+        return ph.club_spells(days)
+    stored = ctx.lake.latest_version(opened)
+    state = spark.read.parquet(stored).select("history", "covered", "counted").first() if stored else None
+    history, covered, counted = state or (0, None, None)
+    known = state is not None and days.where(F.col("run_date") <= F.lit(covered)).count() == counted
+    if not known or last != covered:
+        if known:
+            spells = ph.extend_spells(spark.read.parquet(stored).drop("history", "covered", "counted"), days.where(F.col("run_date") > F.lit(covered)))
+        else:
+            spells, history = ph.club_spells(days), history + 1
+        spells = spells.checkpoint()
+        spells.where("NOT is_current").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{closed}/history={history}/closed_on={last}")
+        # This write makes the new state valid.
+        stored = ctx.lake.write_version(spells.where("is_current").withColumns(
+            {"history": F.lit(history), "covered": F.lit(last).cast("date"), "counted": F.lit(count)}), opened)
+    # Folders after the covered date are left from a run that stopped.
+    done = (spark.read.schema(f"{SPELLS}, closed_on date").option("basePath", f"{closed}/history={history}")
+            .parquet(f"{closed}/history={history}").where(F.col("closed_on") <= F.lit(last).cast("date")))
+    columns = ["ID", "club", "valid_from", "valid_to", "is_current", "days"]
+    return done.select(*columns).unionByName(spark.read.parquet(stored).select(*columns))
 
 
 def detect_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

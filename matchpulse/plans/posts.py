@@ -37,19 +37,15 @@ def tweet_latest_counts(spark: SparkSession, data_dir: str, lake_root: str | Non
     """One current row per post with the counts of its latest sighting; the
     reduced sightings and the current-post table are kept in the lake."""
     ctx = JobContext(spark, data_dir, lake_root)
-    sights_path = ctx.lake.path("current", "post_sightings")
-    raw = ctx.table("tweet_snapshots")
-    if ctx.lake.exists(sights_path):
+    sights_path, raw = ctx.lake.path("current", "post_sightings"), ctx.table("tweet_snapshots")
+    if stored := ctx.lake.latest_version(sights_path):
         # Upsert: stored sightings and new rows reduce to the same table in any
         # order, so a replayed or late run date never overwrites a later sighting.
-        sights = ps.upsert_sightings(spark.read.parquet(sights_path), raw).checkpoint()
+        sights = ps.upsert_sightings(spark.read.parquet(stored), raw)
     else:
         sights = ps.sightings(raw)
-    sights.write.mode("overwrite").parquet(sights_path)
-    posts = ps.latest_counts(spark.read.parquet(sights_path))
-    posts_path = ctx.lake.path("current", "posts")
-    posts.write.mode("overwrite").parquet(posts_path)
-    return spark.read.parquet(posts_path)
+    posts = ps.latest_counts(spark.read.parquet(ctx.lake.write_version(sights, sights_path)))
+    return spark.read.parquet(ctx.lake.write_version(posts, ctx.lake.path("current", "posts")))
 
 
 def tweet_engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:

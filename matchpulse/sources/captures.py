@@ -13,6 +13,9 @@ a window over that one partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,9 +150,34 @@ RAW_TWEET_OUTPUT = ("club", "followers", "request_time", "posting_time", "tweet"
                     "replies", "views", "run_date")
 
 
-def raw_tweets_from_captures(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE) -> DataFrame:
-    """Kept cards of visits whose url is a listed club's profile, as raw tweet rows."""
-    cards = mark_kept(capture_cards(captures)).where("kept")
+def visit_dates(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE) -> DataFrame:
+    """Visits of listed clubs with their run date and last fetch; reads no HTML."""
+    visit = captures.select("url", (F.col("capture_id") - F.col("snapshot_no")).alias("visit_id"), "fetched_at")
+    return (visit.join(club_of_url(clubs, base), "url", "left_semi").groupBy("url", "visit_id")
+            .agg(F.to_date(F.min("fetched_at")).alias("run_date"), F.max("fetched_at").alias("last_fetch")))
+
+
+def fetched_on(days: Iterable[dt.date]) -> Column:
+    """Whether a capture was fetched on one of ``days`` or at an unknown time,
+    as ranges of time that reach the scan."""
+    at, day, found = F.col("fetched_at"), dt.timedelta(days=1), F.col("fetched_at").isNull()
+    first = last = None
+    for d in [*sorted(days), None]:
+        if last and d != last + day:
+            found = found | ((at >= F.lit(dt.datetime.combine(first, dt.time()))) & (at < F.lit(dt.datetime.combine(last + day, dt.time()))))
+            first = None
+        first, last = first or d, d
+    return found
+
+
+def raw_tweets_from_captures(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE,
+                             visits: DataFrame | None = None) -> DataFrame:
+    """Kept cards of visits whose url is a listed club's profile, as raw tweet
+    rows; only of ``visits`` (``url``, ``visit_id``) if given."""
+    cards = capture_cards(captures)
+    if visits is not None:
+        cards = cards.join(visits, ["url", "visit_id"], "left_semi")
+    cards = mark_kept(cards).where("kept")
     labelled = cards.join(club_of_url(clubs, base), "url", "inner")
     return labelled.select(
         "club", "followers", F.col("fetched_at").alias("request_time"), "posting_time", "tweet",

@@ -20,7 +20,7 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,10 +29,25 @@ MARKER = "_SUCCESS"
 NOTE = "_BEFORE_WRITE"
 
 
+# The folder name Spark gives to rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _date_text(d) -> str:
     if isinstance(d, str):
         return dt.date.fromisoformat(d).isoformat()
-    return d.isoformat()
+    return NO_DATE if d is None else d.isoformat()
+
+
+def _date(text: str) -> dt.date | None:
+    return None if text == NO_DATE else dt.date.fromisoformat(text)
+
+
+def on_dates(dates: Iterable, column: str = "run_date") -> Column:
+    """Whether a row is of one of ``dates``; None stands for rows without a date."""
+    wanted = {_date(_date_text(d)) for d in dates}
+    known = F.col(column).isin(sorted(wanted - {None}))
+    return known | F.col(column).isNull() if None in wanted else known
 
 
 class Lake:
@@ -68,7 +83,7 @@ class Lake:
         out = set()
         for status in found or []:
             folder = status.getPath().getParent().getName()
-            out.add(dt.date.fromisoformat(folder.split("=", 1)[1]))
+            out.add(_date(folder.split("=", 1)[1]))
         return out
 
     def is_complete(self, table_path: str, d) -> bool:
@@ -91,42 +106,59 @@ class Lake:
         jvm, fs, _ = self._hadoop(table_path)
         found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/run_date=*")) or []
         names = {status.getPath().getName().split("=", 1)[1] for status in found}
-        stored = [d for d in dates if d.isoformat() in names]
+        stored = [d for d in dates if _date_text(d) in names]
         for d in stored:
-            self._touch(f"{table_path}/run_date={d.isoformat()}/{NOTE}")
+            self._touch(f"{table_path}/run_date={_date_text(d)}/{NOTE}")
         return stored
 
     def write_dates(self, df: DataFrame, table_path: str, dates: Iterable | None = None,
-                    partition_col: str = "run_date") -> list[dt.date]:
+                    partition_col: str = "run_date", rebalance: bool = True) -> list[dt.date]:
         """Replace the partitions of ``dates`` (all dates in ``df`` if None) and mark them.
 
-        Rows are rebalanced by date before the write so that each date lands in
-        a few large files, and adaptive execution splits a date that is much
-        larger than the rest.
+        A date of None stands for the rows without one. Rows are rebalanced by
+        date before the write so that each date lands in a few large files, and
+        adaptive execution splits a date that is much larger than the rest.
+        Without ``rebalance`` they are written as they are distributed.
         """
         if dates is None:
             # Only the distinct dates reach the driver: one value per day.
             dates = [r[0] for r in df.select(partition_col).distinct().collect()]
-        dates = sorted({dt.date.fromisoformat(_date_text(d)) for d in dates if d is not None})
-        df = df.where(F.col(partition_col).isin(dates)) if dates else df.limit(0)
+        dates = sorted({_date(_date_text(d)) for d in dates}, key=_date_text)
+        df = df.where(on_dates(dates, partition_col)) if dates else df.limit(0)
         stored = self._noted(table_path, dates)
-        (df.hint("rebalance", partition_col)
+        ((df.hint("rebalance", partition_col) if rebalance else df)
            .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
            .parquet(table_path))
         # A folder that still has its note got no new rows: its date is empty now.
         for d in stored:
-            if self.exists(f"{table_path}/run_date={d.isoformat()}/{NOTE}"):
+            if self.exists(f"{table_path}/run_date={_date_text(d)}/{NOTE}"):
                 self.write_one_date(df.limit(0), table_path, d, partition_col)
         self.mark_complete(table_path, dates)
         return list(dates)
 
     def write_one_date(self, df: DataFrame, table_path: str, d, partition_col: str = "run_date") -> None:
         """Overwrite one date's folder with ``df``'s rows of that date, even if none."""
-        day = dt.date.fromisoformat(_date_text(d))
-        (df.where(F.col(partition_col) == F.lit(day)).drop(partition_col)
-           .write.mode("overwrite").parquet(f"{table_path}/run_date={day.isoformat()}"))
+        (df.where(on_dates([d], partition_col)).drop(partition_col)
+           .write.mode("overwrite").parquet(f"{table_path}/run_date={_date_text(d)}"))
+
+    # -- tables replaced as a whole ------------------------------------------------
+    def latest_version(self, table_path: str) -> str | None:
+        """The folder of the table's last complete version, or None."""
+        jvm, fs, _ = self._hadoop(table_path)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/{MARKER}")) or []
+        done = [(status.getModificationTime(), status.getPath().getParent().toString()) for status in found]
+        return max(done)[1] if done else None
+
+    def write_version(self, df: DataFrame, table_path: str) -> str:
+        """Write ``df`` as the table's new version and return its folder. Two
+        folders take turns, so ``df`` may read the version before, which stays
+        the latest if the write stops."""
+        latest = self.latest_version(table_path)
+        folder = f"{table_path}/version={int(bool(latest and latest.endswith('0')))}"
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        return folder
 
     # -- reads -------------------------------------------------------------------
     def read(self, table_path: str, schema: StructType, dates: Iterable | None = None) -> DataFrame:
@@ -137,8 +169,8 @@ class Lake:
         df = (self.spark.read.schema(schema).option("basePath", table_path)
               .parquet(table_path))
         if dates is not None:
-            ds = sorted({dt.date.fromisoformat(_date_text(d)) for d in dates})
-            df = df.where(F.col("run_date").isin(ds)) if ds else df.limit(0)
+            ds = list(dates)
+            df = df.where(on_dates(ds)) if ds else df.limit(0)
         return df
 
 

@@ -94,12 +94,24 @@ def stream_club_engagement_windows(spark: SparkSession, data_dir: str, lake_root
 def stream_sentiment_alerts(spark: SparkSession, data_dir: str, lake_root: str | None = None,
                             min_rows: int = 5, threshold: float = -0.3) -> DataFrame:
     """Club-hours whose distinct rows are clearly negative: at least
-    ``min_rows`` scored rows and a mean sentiment of ``threshold`` or lower."""
+    ``min_rows`` scored rows and a mean sentiment of ``threshold`` or lower.
+
+    Each batch stores the alerts of the club-hours it changed, under ``alerts``.
+    Returns those that hold over all rows received.
+    """
     ctx = JobContext(spark, data_dir, lake_root)
     base, checkpoint = _paths(ctx, "sentiment_alerts")
-    seen, out = f"{base}/rows", f"{base}/partials"
+    seen, out, sent = f"{base}/rows", f"{base}/partials", f"{base}/alerts"
     lexicon = ctx.table("lexicon")
 
+    def alerts(partials: DataFrame) -> DataFrame:
+        windows = (partials.groupBy("club", "window_start")
+                   .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("total").alias("total")))
+        # Scores have four places, so decimals add up exactly.
+        negative = F.col("total") <= F.lit(threshold).cast("decimal(10,4)") * F.col("rows")
+        return (windows.where((F.col("rows") >= min_rows) & negative)
+                .select("club", "window_start", "rows", (F.col("total").cast("double") / F.col("rows")).alias("mean_sentiment")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_rows(spark, batch, seen, batch_id).checkpoint()
         write_batch(fresh, seen, batch_id, ("run_date",))
@@ -107,14 +119,12 @@ def stream_sentiment_alerts(spark: SparkSession, data_dir: str, lake_root: str |
         partial = (scored.groupBy("club", F.window("request_time", "1 hour")["start"].alias("window_start"))
                    .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("sentiment").cast("decimal(10,4)")).alias("total")))
         write_batch(partial, out, batch_id)
+        stored = read_batches(spark, out, SENTIMENTS)
+        changed = stored.where(F.col(BATCH) == batch_id).select("club", "window_start")
+        write_batch(alerts(stored.join(changed, ["club", "window_start"], "left_semi")), sent, batch_id)
 
     run_stream(spark, table_path(data_dir, "tweet_snapshots"), RAW_TWEETS, checkpoint, handle)
-    windows = (read_batches(spark, out, SENTIMENTS).groupBy("club", "window_start")
-               .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("total").alias("total")))
-    # Scores have four places, so decimals add up exactly.
-    negative = F.col("total") <= F.lit(threshold).cast("decimal(10,4)") * F.col("rows")
-    return (windows.where((F.col("rows") >= min_rows) & negative)
-            .select("club", "window_start", "rows", (F.col("total").cast("double") / F.col("rows")).alias("mean_sentiment")))
+    return alerts(read_batches(spark, out, SENTIMENTS))
 
 
 # -- upserts into keyed tables ---------------------------------------------------------
@@ -195,9 +205,10 @@ def _release(spark: SparkSession, seen_path: str, done_path: str, out_path: str,
     if done is not None:
         ready = ready.join(done.where(F.col(BATCH) != batch_id).select(*visit), visit, "left_anti")
     ready = ready.select(*visit).checkpoint()
-    # The page texts are read for the visits released now only.
-    captures = keyed.join(ready, visit, "left_semi").drop("visit_id", BATCH).dropDuplicates(["capture_id"])
-    write_batch(cap.raw_tweets_from_captures(captures, clubs), out_path, batch_id)
+    # Page texts are read from the batches that brought the visits released now.
+    batches = [r[0] for r in keyed.join(ready, visit, "left_semi").select(BATCH).distinct().collect()]
+    captures = keyed.where(F.col(BATCH).isin(batches)).drop("visit_id", BATCH)
+    write_batch(cap.raw_tweets_from_captures(captures, clubs, visits=ready), out_path, batch_id, ("run_date",))
     if not final:
         write_batch(ready, done_path, batch_id)
 
@@ -212,7 +223,7 @@ def stream_ingest_captures(spark: SparkSession, data_dir: str, lake_root: str |
     clubs = ctx.table("clubs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["capture_id"]), seen, batch_id)
+        write_batch(batch, seen, batch_id)
         _release(spark, seen, done, out, clubs, batch_id, final=False)
 
     run_stream(spark, table_path(data_dir, "captures"), CAPTURES, checkpoint, handle)

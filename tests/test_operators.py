@@ -68,8 +68,8 @@ def test_combine_pairs_only_matching_clubs_and_dates(spark):
     tweets = spark.createDataFrame([tweet("A"), tweet("A"), tweet("B")], FORMATTED_TWEETS)
     players = spark.createDataFrame([player(1, "A"), player(2, "A"), player(3, "A"), player(4, "C")],
                                     FORMATTED_PLAYERS)
-    for salts in (1, 8):
-        out = cmb.combine(tweets, players, salts)
+    for tweets_per_task in (1, 100):
+        out = cmb.combine(tweets, players, tweets_per_task)
         assert out.count() == 6
         assert {r.club for r in out.collect()} == {"A"}
         assert out.columns == list(cmb.COMBINED_COLUMNS)
