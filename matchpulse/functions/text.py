@@ -46,6 +46,12 @@ def tokens(c: Column) -> Column:
     return F.array_remove(F.transform(pieces, lambda w: F.regexp_replace(w, _EDGE_PUNCT, "")), "")
 
 
+def surname(name: Column) -> Column:
+    """A player's surname in lower case: the name after its first ". ", else all of it."""
+    dot = F.instr(name, ". ")
+    return F.lower(F.when(dot > 0, F.substring(name, dot + 2, F.length(name))).otherwise(name))
+
+
 def marked_tags(c: Column, marker: str) -> Column:
     """Tags introduced by ``marker`` ('#' or '@'): white-space pieces that
     start with it, trailing ASCII punctuation removed, marker dropped; the

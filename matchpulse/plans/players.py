@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchpulse.functions.metrics import ratio_or_null
 from matchpulse.functions.parsing import parse_height, parse_rating
-from matchpulse.functions.text import text_form, tokens
+from matchpulse.functions.text import surname, text_form, tokens
 from matchpulse.operators import pages as pg
 from matchpulse.operators import player_history as ph
 from matchpulse.operators import posts as ps
@@ -159,9 +159,7 @@ def player_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     words = posts.select("club", "posting_time", "tweet", "reactions",
                          F.explode_outer(F.array_distinct(tokens(F.col("tweet")))).alias("word"))
     name = F.col("name")
-    dot = F.instr(name, ". ")
-    surname = F.lower(F.when(dot > 0, F.expr("substring(name, instr(name, '. ') + 2)")).otherwise(name))
-    players = latest(ctx).where(name.isNotNull()).select("ID", "name", "club", surname.alias("word"))
+    players = latest(ctx).where(name.isNotNull()).select("ID", "name", "club", surname(name).alias("word"))
     hits = words.join(players, ["club", "word"])
     return (hits.groupBy("ID", "name", "club")
             .agg(F.count(F.lit(1)).alias("mentions"), F.avg("reactions").alias("mean_reactions")))
