@@ -16,7 +16,6 @@ from matchpulse.llm.common import durable, small
 PARTS = 65_536  # of each leaf's order; only one of them is sorted
 
 
-
 def _tokens(text: Column) -> Column:
     """The number of words between white space."""
     plain = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
@@ -84,7 +83,8 @@ def mix(documents: DataFrame, levels: dict[str, Column], weights: list[dict[str,
     # Words are counted again only where the order is cut.
     drawn = rows.where(text.rlike(r"\S")).join(small(plan), names).withColumn("_part", part("_id"))
     within = Window.partitionBy(names).orderBy(order("_id"), "_id").rowsBetween(Window.unboundedPreceding, -1)
-    edge = drawn.where("_part = _cut").withColumn("_tokens", _tokens(text)).withColumn("_last", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0)) < F.col("_rest"))
+    reached = F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0))
+    edge = drawn.where("_part = _cut").withColumn("_tokens", _tokens(text)).withColumn("_last", reached < F.col("_rest"))
     sure = drawn.where("_cut IS NULL OR _part != _cut").withColumn("_last", F.coalesce(F.col("_part") < F.col("_cut"), F.lit(False)))
     times = F.col("_whole") + F.col("_last").cast("int")
     return (sure.unionByName(edge.drop("_tokens")).withColumn("_times", times).where("_times > 0")
