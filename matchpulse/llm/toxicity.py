@@ -3,7 +3,8 @@
 A noisy channel undoes leetspeak, stretched letters and spaced-out words: the
 readings of a disguised word form a lattice of characters, and a Viterbi search
 finds the one that is likeliest under a character model of plain words and the
-cost of each disguise. The restored words are then looked up in a list of words
+cost of each disguise. In spaced-out text each gap is read both as nothing and as
+the end of a word. The restored words are then looked up in a list of words
 and word beginnings that mark toxic training texts.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -24,7 +25,12 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
         "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 # Log costs. A sign that can be a letter is rarely a mere separator.
 SUBSTITUTED, SEPARATOR, DROPPED, STRETCHED, UNSEEN = -0.5, -0.5, -10.0, -0.3, -9.0
-# Single characters with one space or sign between them, three at least.
+# A gap that ends a word, a word that leaves the beginnings known to the model, and
+# at most for a letter to be a word.
+PARTED, NOVEL, ALONE = -1.5, -5.0, -4.0
+# Beginnings of words count as known from so many uses.
+FAMILIAR = 4
+# Single characters with one space between them, three at least.
 SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
 RUNS = re.compile(r"(.)\1*", re.S)
@@ -34,27 +40,31 @@ Model = dict[str, float]
 
 
 def character_model(words: Counter) -> Model:
-    """Log probabilities of each character after the two before it; a space
-    stands before and after a word."""
-    three, two = Counter(), Counter()
+    """Log probabilities of each character after the two before it, and after
+    all of the word before it where that is familiar; a space stands before and
+    after a word."""
+    uses, contexts = Counter(), Counter()
     for word, n in words.items():
         text = f"  {word} "
         for i in range(2, len(text)):
-            three[text[i - 2:i + 1]] += n
-            two[text[i - 2:i]] += n
-    return {k: math.log(n / (two[k[:2]] + 1)) for k, n in three.items()}
+            uses[text[i - 2:i + 1]] += n
+            contexts[text[i - 2:i]] += n
+            if i > 3 and n >= FAMILIAR:
+                uses[text[1:i + 1]] += n
+                contexts[text[1:i]] += n
+    return {k: math.log(n / (contexts[k[:-1]] + 1)) for k, n in uses.items()}
 
 
 def restore(token: str, model: Model) -> str:
     """The likeliest plain reading of a lower-case token."""
-    best = {"  ": (0.0, "")}
+    best = {"  ": (0.0, None)}
     for run in RUNS.finditer(token):
         sign, times = run[1], len(run[0])
         if sign.isalpha():
             choices = [(sign * times, 0.0)] if times < 3 else [(sign, STRETCHED), (sign * 2, STRETCHED)]
         else:
             choices = [("", DROPPED if sign in LEET else SEPARATOR), *((c * n, SUBSTITUTED + 5 * STRETCHED * (n < times)) for c in LEET.get(sign, "") for n in {1, min(times, 2)})]
-        ahead: dict[str, tuple[float, str]] = {}
+        ahead: dict[str, tuple[float, tuple | None]] = {}
         for context, (score, text) in best.items():
             for letters, cost in choices:
                 total, last = score + cost, context
@@ -62,13 +72,67 @@ def restore(token: str, model: Model) -> str:
                     total += model.get(last + letter, UNSEEN)
                     last = last[1] + letter
                 if last not in ahead or total > ahead[last][0]:
-                    ahead[last] = (total, text + letters)
+                    ahead[last] = (total, (text, letters) if letters else text)
         best = ahead
-    return max((score + model.get(last + " ", UNSEEN), text) for last, (score, text) in best.items())[1]
+    return _joined(max(((score + model.get(last + " ", UNSEEN), text) for last, (score, text) in best.items()), key=lambda x: x[0])[1])
 
 
-def plain_words(text: str, read) -> Iterator[str]:
-    """The distinct restored words; ``read`` restores a disguised token."""
+def restore_spaced(run: str, model: Model) -> str:
+    """The likeliest words of a lower-case run of single characters with a space
+    between them.
+
+    The state is the word so far while it is a familiar beginning, else its last
+    two characters, so the time taken grows with the length of the run only.
+    """
+    best = {"  ": (0.0, None)}
+    for i, sign in enumerate(run[::2]):
+        if i:
+            for context, (score, text) in list(best.items()):
+                total = score + PARTED + _after(context, " ", model)[0]
+                if "  " not in best or total > best["  "][0]:
+                    best["  "] = (total, (text, " "))
+        choices = [(sign, 0.0)] if sign.isalpha() else [
+            ("", DROPPED if sign in LEET else SEPARATOR), *((c, SUBSTITUTED) for c in LEET.get(sign, ""))]
+        ahead: dict[str, tuple[float, tuple | None]] = {}
+        for context, (score, text) in best.items():
+            for letter, cost in choices:
+                step, last = _after(context, letter, model) if letter else (0.0, context)
+                ways = [(score + cost + step, last, (text, letter) if letter else text)]
+                if letter and letter == context[-1]:
+                    ways.append((score + cost + STRETCHED, context, text))
+                for total, last, longer in ways:
+                    if last not in ahead or total > ahead[last][0]:
+                        ahead[last] = (total, longer)
+        best = ahead
+    return _joined(max(((score + _after(last, " ", model)[0], text) for last, (score, text) in best.items()), key=lambda x: x[0])[1])
+
+
+def _after(context: str, letter: str, model: Model) -> tuple[float, str]:
+    """The log probability of a character, and the context after it."""
+    longer = context + letter
+    if letter == " " == context[0] and len(context) == 2:
+        return max(model.get(longer, UNSEEN), ALONE), "  "
+    if longer in model:
+        return model[longer], longer if longer[0] == " " != longer[1] else longer[-2:]
+    return model.get(longer[-3:], UNSEEN) + NOVEL * (len(context) > 2), longer[-2:]
+
+
+def _joined(text: tuple | None) -> str:
+    parts = []
+    while text:
+        text, letters = text
+        parts.append(letters)
+    return "".join(reversed(parts))
+
+
+def reader(model: Model) -> Callable[[str], str]:
+    """Restores tokens and spaced-out runs, and remembers the latest ones."""
+    return lru_cache(100_000)(lambda token: (restore_spaced if " " in token else restore)(token, model))
+
+
+def plain_words(text: str, read: Callable[[str], str]) -> Iterator[str]:
+    """The distinct restored words; ``read`` restores a disguised token or a
+    spaced-out run."""
     text = text.lower()
     for token in set(text.split()):
         core = token.strip(SIGNS)
@@ -80,8 +144,7 @@ def plain_words(text: str, read) -> Iterator[str]:
                 yield from map(read, {token, core})
             yield from re.findall(r"[^\W\d_]+", core)
     for spaced in SPACED.finditer(text):
-        letters = spaced[0].replace(" ", "")
-        yield from (read(letters[i:i + 60]) for i in range(0, len(letters), 60))
+        yield from read(spaced[0]).split()
 
 
 def _disguised(token: str, core: str) -> bool:
@@ -142,13 +205,13 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, id
     texts = (documents.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
              .where(F.length("_text") <= 20_000).join(chosen, "_id").select("_toxic", "_text").collect())
     model = character_model(Counter(w for r in texts for t in r["_text"].lower().split() if (w := t.strip(SIGNS)).isalpha()))
-    read = lru_cache(100_000)(lambda token: restore(token, model))
+    read = reader(model)
     sets = {k: [set(plain_words(r["_text"], read)) for r in texts if r["_toxic"] == k] for k in (0, 1)}
     found = learn_marks(sets[1], sets[0])
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        read = lru_cache(100_000)(lambda token: restore(token, model))
+        read = reader(model)
         for texts in batches:
             yield pd.Series([_score(t, read, found) for t in texts], dtype=float)
 
@@ -156,7 +219,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, id
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def _score(text: str | None, read, found: dict[str, float]) -> float:
+def _score(text: str | None, read: Callable[[str], str], found: dict[str, float]) -> float:
     """One minus the chance that none of the text's marks tells rightly."""
     clean = 0.98
     for m in {m for w in plain_words(text or "", read) for m in marks(w) if m in found}:
