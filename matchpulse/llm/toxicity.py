@@ -25,14 +25,15 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
         "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 # Log costs. A sign that can be a letter is rarely a mere separator.
 SUBSTITUTED, SEPARATOR, DROPPED, STRETCHED, UNSEEN = -0.5, -0.5, -10.0, -0.3, -9.0
-# A gap that ends a word, a word that leaves the beginnings known to the model, and
-# at most for a letter to be a word.
-PARTED, NOVEL, ALONE = -1.5, -5.0, -4.0
+# A doubled letter that stands for one, a gap that ends a word, a word that leaves
+# the beginnings known to the model, and at most for a letter to be a word.
+DOUBLED, PARTED, NOVEL, ALONE = -2.0, -1.5, -5.0, -4.0
 # Beginnings of words count as known from so many uses.
 FAMILIAR = 4
 # Single characters with one space between them, three at least.
 SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
 REPEATED = re.compile(r"(.)\1\1")
+TWICE = re.compile(r"(.)\1")
 RUNS = re.compile(r"(.)\1*", re.S)
 SIGNS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
 BEGINNINGS = range(4, 9)
@@ -61,7 +62,7 @@ def restore(token: str, model: Model) -> str:
     for run in RUNS.finditer(token):
         sign, times = run[1], len(run[0])
         if sign.isalpha():
-            choices = [(sign * times, 0.0)] if times < 3 else [(sign, STRETCHED), (sign * 2, STRETCHED)]
+            choices = [(sign, 0.0)] if times == 1 else [(sign * 2, 0.0), (sign, DOUBLED)] if times == 2 else [(sign, STRETCHED), (sign * 2, STRETCHED)]
         else:
             choices = [("", DROPPED if sign in LEET else SEPARATOR), *((c * n, SUBSTITUTED + 5 * STRETCHED * (n < times)) for c in LEET.get(sign, "") for n in {1, min(times, 2)})]
         ahead: dict[str, tuple[float, tuple | None]] = {}
@@ -130,17 +131,24 @@ def reader(model: Model) -> Callable[[str], str]:
     return lru_cache(100_000)(lambda token: (restore_spaced if " " in token else restore)(token, model))
 
 
-def plain_words(text: str, read: Callable[[str], str]) -> Iterator[str]:
+def squeezed(word: str) -> str:
+    """The word with one letter for each run of the same letter."""
+    return RUNS.sub(r"\1", word)
+
+
+def plain_words(text: str, read: Callable[[str], str], doubtful: Callable[[str], bool] = lambda word: True) -> Iterator[str]:
     """The distinct restored words; ``read`` restores a disguised token or a
-    spaced-out run."""
+    spaced-out run. Words of letters only, some of them doubled, are restored
+    where ``doubtful`` holds."""
     text = text.lower()
     for token in set(text.split()):
         core = token.strip(SIGNS)
         if core.isalpha() and not REPEATED.search(core):
             yield core
+            if TWICE.search(core) and doubtful(core):
+                yield read(core)
         if core != token or not core.isalpha() or REPEATED.search(core):
-            # At most a few dozen characters can be one disguised word.
-            if 2 < len(token) <= 60 and any(map(str.isalpha, token)) and _disguised(token, core):
+            if len(token) > 2 and any(map(str.isalpha, token)) and _disguised(token, core):
                 yield from map(read, {token, core})
             yield from re.findall(r"[^\W\d_]+", core)
     for spaced in SPACED.finditer(text):
@@ -208,20 +216,27 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, training: Column, id
     read = reader(model)
     sets = {k: [set(plain_words(r["_text"], read)) for r in texts if r["_toxic"] == k] for k in (0, 1)}
     found = learn_marks(sets[1], sets[0])
+    known = {squeezed(m) for m in found}
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         read = reader(model)
         for texts in batches:
-            yield pd.Series([_score(t, read, found) for t in texts], dtype=float)
+            yield pd.Series([_score(t, read, found, known) for t in texts], dtype=float)
 
     return (documents.select(F.col(id_column), score(F.col(text_column)).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def _score(text: str | None, read: Callable[[str], str], found: dict[str, float]) -> float:
-    """One minus the chance that none of the text's marks tells rightly."""
+def _score(text: str | None, read: Callable[[str], str], found: dict[str, float], known: set[str]) -> float:
+    """One minus the chance that none of the text's marks tells rightly.
+    ``known`` has the marks with single letters for doubled ones."""
+    def doubtful(word: str) -> bool:
+        # No reading of other words can have a mark.
+        short = squeezed(word)
+        return short in known or any(short[:n] + "*" in known for n in range(1, BEGINNINGS.stop))
+
     clean = 0.98
-    for m in {m for w in plain_words(text or "", read) for m in marks(w) if m in found}:
+    for m in {m for w in plain_words(text or "", read, doubtful) for m in marks(w) if m in found}:
         clean *= 1 - found[m]
     return 1 - clean
