@@ -1,10 +1,11 @@
 """Personal identifiers in texts, known by their form or by the words before them.
 
 Patterns find addresses and numbers of a known form. These are the seeds of a
-bootstrap: a word that often stands right before them becomes a cue. Cues and the
-tokens after them form a graph, over which confidence spreads in a few rounds: a
-cue is as sure as the share of its uses that precede a likely identifier, and a
-token as its cues together. Sure cues then mark identifiers of unknown form.
+bootstrap: a word that mostly stands right before them becomes a cue. Words and the
+tokens after them form a graph, over which confidence spreads until no cue is new: a
+word is as sure as the share of likely identifiers among the tokens after it, and a
+token is as likely as the share of cues among the other words before it. Cues then
+mark identifiers of unknown form.
 """
 
 from __future__ import annotations
@@ -43,7 +44,6 @@ RULES = [
 ]
 # A word of letters, perhaps a colon, and a token with a digit or an at sign.
 SLOT = r"(?<!\S)\p{L}{2,40}:?\s{1,3}[^\s0-9@]{0,40}+[0-9@]\S{0,60}+(?!\S)"
-ROUNDS = 3
 
 
 def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -51,9 +51,10 @@ def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colum
     """Each row's id and ``spans``: all places of identifiers in the whole text.
 
     Spans of kind ``context`` were found by cues only. A cue needs ``seeds``
-    different identifiers of known form and a confidence of ``confidence``,
-    measured over all its uses in all texts, in whatever company. A null text
-    counts as an empty one. Other columns are not read.
+    different identifiers, of known form or found by other cues, and a confidence
+    of ``confidence``, measured over its uses before tokens with a digit or an at
+    sign. A word with a colon and the same word without are two. A null text counts
+    as an empty one. Other columns are not read.
     """
     rows = documents.select(F.col(id_column).alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
     known = with_spans(rows, RULES, "_text", "_spans")
@@ -63,11 +64,11 @@ def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colum
     token = F.regexp_extract(F.col("_slot.value"), r"(\S+)$", 1)
     uses = (found.where(F.size("_slots") > 0).select("_id", "_hash", "_spans", F.explode("_slots").alias("_slot"))
             .withColumn("_begin", F.col("_slot.end") - F.length(token))
-            .select("_id", "_hash", _cue(F.regexp_extract(F.col("_slot.value"), r"^(\S+)", 1)).alias("cue"), token.alias("token"),
+            .select("_id", "_hash", F.lower(F.regexp_extract(F.col("_slot.value"), r"^(\S+)", 1)).alias("cue"), token.alias("token"),
                     "_begin", F.col("_slot.end").alias("_end"),
                     F.exists("_spans", lambda s: (s["start"] < F.col("_slot.end")) & (s["end"] > F.col("_begin"))).alias("known")))
     uses = durable(uses)
-    cues = _sure_cues(uses, rows, confidence, seeds)
+    cues = _sure_cues(uses, confidence, seeds)
     new = (uses.where("NOT known").join(small(cues), "cue")
            .select("_id", "_hash", F.struct(F.col("_begin").alias("start"), F.lit(len(RULES)).alias("order"), F.col("_end").alias("end"),
                                             F.lit("context").alias("kind"), F.col("token").alias("value")).cast(SPAN).alias("_new"))
@@ -77,22 +78,21 @@ def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colum
             .select(F.col("f._id").alias(id_column), F.array_sort(F.concat("_spans", F.coalesce("_more", no_spans()))).alias("spans")))
 
 
-def _cue(word: Column) -> Column:
-    return F.rtrim(F.lower(word), F.lit(":"))
-
-
-def _sure_cues(uses: DataFrame, rows: DataFrame, confidence: float, seeds: int) -> DataFrame:
-    """Cues whose confidence holds after the last round."""
-    edges = uses.groupBy("cue", "token").agg(F.count("*").alias("n"), F.max(F.col("known").cast("double")).alias("known"))
-    enough = edges.groupBy("cue").agg(F.sum("known").alias("k")).where(F.col("k") >= seeds).select("cue")
-    words = (rows.select(F.explode(F.split("_text", r"\s+")).alias("w")).groupBy("w").agg(F.count("*").alias("n"))
-             .groupBy(_cue(F.col("w")).alias("cue")).agg(F.sum("n").alias("total")))
-    edges = durable(edges.join(enough, "cue").join(words, "cue"))
-    sure = edges.withColumn("p", F.col("known"))
-    for _ in range(ROUNDS):
-        cues = sure.groupBy("cue").agg((F.sum(F.col("n") * F.col("p")) / F.first("total")).alias("c"))
-        # A token is no identifier only if all its cues are wrong.
-        tokens = (edges.join(cues, "cue").groupBy("token")
-                  .agg((1 - F.exp(F.sum(F.log(F.greatest(F.lit(1e-9), 1 - F.col("c")))))).alias("t")))
-        sure = durable(edges.join(tokens, "token").withColumn("p", F.greatest("known", "t")).drop("t"))
-    return cues.where(F.col("c") >= confidence).select("cue")
+def _sure_cues(uses: DataFrame, confidence: float, seeds: int) -> DataFrame:
+    """The cues once no more are found. Each step keeps those it had, since the
+    tokens after them only get likelier."""
+    edges = durable(uses.groupBy("cue", "token").agg(F.count("*").alias("n"), F.max(F.col("known").cast("double")).alias("known")))
+    likely, before = edges.withColumn("p", F.col("known")), 0
+    while True:
+        cues = durable(likely.groupBy("cue").agg((F.sum(F.col("n") * F.col("p")) / F.sum("n")).alias("c"),
+                                                 F.count_if(F.col("p") >= confidence).alias("k"))
+                       .where((F.col("c") >= confidence) & (F.col("k") >= seeds)).select("cue", F.lit(1).alias("sure")))
+        found = cues.count()
+        if found == before:
+            return cues.select("cue")
+        before = found
+        tokens = durable(edges.join(small(cues), "cue", "left").groupBy("token")
+                         .agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("sure")).alias("after_cues")).where("after_cues > 0"))
+        # A word says nothing about itself: its own uses do not count.
+        others = F.coalesce(F.try_divide("after_cues", F.col("all") - F.col("n")), F.lit(0.0))
+        likely = edges.join(small(tokens), "token", "left").withColumn("p", F.greatest("known", F.least(F.lit(1.0), others)))
