@@ -16,6 +16,12 @@ from matchpulse.llm.spans import SPAN, Rule, masked, no_spans, with_spans
 
 _KEYS = "(?i:password|passwd|secret|token|api_?key)"
 _SIGN = r"""["']?\x20*[:=]\x20*["']?"""
+# A private key: all up to the END line or, where that is missing, the header
+# fields, the long runs of base64 and a last short line.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+"
+_PEM = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+        rf"|(?:{_BREAK}[A-Za-z-]++:\x20[^\n\\]*+)*+(?:(?:\s|\\[nr]|[\"'>])*+[A-Za-z0-9+/=]{{20,}}+)*+"
+        rf"(?:{_BREAK}[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|\z)))?+)")
 RULES = [
     # The value is what follows the sign; it needs six characters.
     Rule("assign", f"{_KEYS}{_SIGN}[A-Za-z0-9+/_.=-]+", (":", "="),
@@ -23,7 +29,7 @@ RULES = [
     Rule("access", "AKIA[A-Z0-9]+", ("AKIA",), lambda v: F.length(v) >= 20),
     # A run of 24 is matched whole, and no part of a shorter run is.
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("pem", "-----BEGIN [A-Z ]*PRIVATE KEY-----", ("PRIVATE KEY-----",)),
+    Rule("pem", _PEM, ("PRIVATE KEY-----",), version=2),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", ("eyJ",)),
 ]
 LEDGER = f"blob binary, rules array<string>, spans array<{SPAN}>"
