@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from matchpulse.operators import models
 from matchpulse.operators.posts import with_reactions
 from matchpulse.plans import analytics, core, daily, players, posts
 from oracle import canon
@@ -108,3 +109,11 @@ def test_new_dates_are_formatted_like_all(spark, sf001, tmp_path):
     got = daily.incremental_format_tweets(spark, sf001, lake_root=str(tmp_path / "a"))
     want = core.format_tweets(spark, sf001, lake_root=str(tmp_path / "b"))
     assert canon(map(tuple, got.collect())) == canon(map(tuple, want.collect()))
+
+
+def test_topics_use_every_distinct_word(spark, monkeypatch):
+    sizes = []
+    vectorizer = models.CountVectorizer
+    monkeypatch.setattr(models, "CountVectorizer", lambda **settings: sizes.append(settings["vocabSize"]) or vectorizer(**settings))
+    posts = spark.createDataFrame([("a", "1", "red blue"), ("a", "2", "blue green"), ("b", "3", "")], "club string, posting_time string, tweet string")
+    assert models.topics(posts, k=2).count() == 3 and sizes == [3]
