@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchpulse.llm import (
-    contamination, identifiers, language, lattice_lm, mixture, secrets, simhash, spans, toxicity, url_rules, vector_search,
+    contamination, identifiers, language, lattice_lm, lexical_search, mixture, secrets, simhash, spans, toxicity, url_rules, vector_search,
 )
 from matchpulse.llm.common import held_out, read_table
 
@@ -83,6 +83,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.contaminated(documents, items).drop("_hash")
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+
+
 def mixture_levels() -> dict[str, Column]:
     """Domain, language and source; the first five sources are forums."""
     forum = F.col("source").isin([f"src{i}" for i in range(5)])
