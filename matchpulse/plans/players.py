@@ -11,6 +11,7 @@ from matchpulse.functions.text import surname, text_form, tokens
 from matchpulse.operators import pages as pg
 from matchpulse.operators import player_history as ph
 from matchpulse.operators import posts as ps
+from matchpulse.operators.neighbours import nearest_in_group
 from matchpulse.operators.skew import top_k_per_group
 from matchpulse.plans.context import JobContext
 from matchpulse.session import checkpoint_root
@@ -139,6 +140,20 @@ def player_efficiency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                     ratio_or_null(F.col("minutes"), F.col("buts")).alias("minutes_per_goal"))
 
 
+STYLE = ("buts", "passe_de", "tirs", "dribbles_tentes", "dribbles_reussis", "duels", "duels_gagnes")
+
+
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player with 900 minutes or more, the five of the same position whose
+    statistics per 90 minutes are nearest, each in units of its standard deviation."""
+    players = latest(JobContext(spark, data_dir)).where((F.col("minutes") >= 900) & (F.col("position") != "0"))
+    rates = players.select("ID", F.col("position").alias("group"), *((F.col(c) * F.lit(90.0) / F.col("minutes")).alias(c) for c in STYLE))
+    spread = rates.agg(*(F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in STYLE)).first().asDict()
+    kept = {c: s for c, s in spread.items() if s is not None}
+    features = F.array(*(F.col(c) / F.lit(s) for c, s in kept.items())).cast("array<double>")
+    return nearest_in_group(rates.select("ID", "group", features.alias("features")), 5, len(kept))
+
+
 def shared_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player names carried by more than one player id."""
     ctx = JobContext(spark, data_dir)
