@@ -11,6 +11,7 @@ from matchpulse.functions.text import surname, text_form, tokens
 from matchpulse.operators import pages as pg
 from matchpulse.operators import player_history as ph
 from matchpulse.operators import posts as ps
+from matchpulse.operators import record_linkage as rl
 from matchpulse.operators.neighbours import nearest_in_group
 from matchpulse.operators.skew import top_k_per_group
 from matchpulse.plans.context import JobContext
@@ -140,6 +141,17 @@ def player_efficiency_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                     ratio_or_null(F.col("minutes"), F.col("buts")).alias("minutes_per_goal"))
 
 
+def people(ctx: JobContext) -> DataFrame:
+    """The personal data of every player on a usable page."""
+    pages = api.latest_usable_pages(api.parse_fetches(ctx.table("player_pages")))
+    return rl.people(pages.select("fetched_at", F.inline(F.col("doc")["response"])))
+
+
+def player_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of player ids that belong to one person, such as a second id after a move."""
+    return rl.link_people(people(JobContext(spark, data_dir)))
+
+
 STYLE = ("buts", "passe_de", "tirs", "dribbles_tentes", "dribbles_reussis", "duels", "duels_gagnes")
 
 
