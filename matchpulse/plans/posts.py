@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time, parse_rating
 from matchpulse.functions.sentiment import score_texts
+from matchpulse.functions.text import split_words
 from matchpulse.operators import engagement as eg
 from matchpulse.operators import posts as ps
 from matchpulse.operators import text_stats as ts
 from matchpulse.operators import tweets as tw
+from matchpulse.operators.text_edits import text_edits
 from matchpulse.operators.players import format_players, zero_fill
 from matchpulse.operators.tweets import RAW_TWEET_COLUMNS
 from matchpulse.plans.context import JobContext
@@ -48,6 +50,18 @@ def tweet_latest_counts(spark: SparkSession, data_dir: str, lake_root: str | Non
     return spark.read.parquet(ctx.lake.write_version(posts, ctx.lake.path("current", "posts")))
 
 
+def text_versions(ctx: JobContext) -> DataFrame:
+    """The texts of at least one word that a club showed for the same posting time,
+    each with the time when it was first seen."""
+    return (ps.post_rows(ctx.table("tweet_snapshots")).where(F.size(split_words(F.col("tweet"))) > 0)
+            .groupBy(*ps.POST_KEY).agg(F.min("request_time").alias("first_seen")))
+
+
+def post_text_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a club kept, removed and added from one version of a post to the next."""
+    return text_edits(text_versions(JobContext(spark, data_dir)), ("club", "posting_time"), "tweet", ("first_seen", "tweet"))
+
+
 def tweet_engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like counts at the first and last sighting of posts seen twice or more,
     and the growth per hour between them."""

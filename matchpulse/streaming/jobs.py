@@ -10,7 +10,7 @@ keeping unbounded streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -231,3 +231,68 @@ def stream_ingest_captures(spark: SparkSession, data_dir: str, lake_root: str |
         _release(spark, seen, done, out, clubs, PENDING, final=True)
         return read_batches(spark, out, RAW_BATCHES).select(*RAW_TWEET_COLUMNS)
     return spark.createDataFrame([], RAW_TWEETS)
+
+
+# -- profiles without captures ---------------------------------------------------------
+STRETCHES = f"url string, since timestamp, until timestamp, {BATCH} long"
+SILENT_AFTER = "INTERVAL 24 HOURS"
+
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    """Join the spans (``url``, ``since``, ``until``) of a profile that are at most 24
+    hours apart."""
+    before = Window.partitionBy("url").orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.col("since") > F.max("until").over(before) + F.expr(SILENT_AFTER)
+    number = F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0))
+    return (spans.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_number", number)
+            .groupBy("url", "_number").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("_number"))
+
+
+def stream_silent_profiles(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Listed club profiles without a capture for more than 24 hours, with the time of
+    the last capture before each silence, or null if there never was one.
+
+    The state of a profile is the stretches of time in which its captures are at most
+    24 hours apart, so captures may come in any order, and a late one joins the
+    stretches around it. Time is the latest capture of any page. Once it is 24 hours
+    past a stretch, that batch stores an alert under ``alerts``, without waiting for
+    the profile's next capture. Returns the silences that hold over all captures.
+    """
+    ctx = JobContext(spark, data_dir, lake_root)
+    base, checkpoint = _paths(ctx, "silent_profiles")
+    state, sent = f"{base}/stretches", f"{base}/alerts"
+    profiles = ctx.table("clubs").select("club_id", "club", F.concat(F.lit(cap.PROFILE_BASE), "handle").alias("url"))
+
+    def silences(stretches: DataFrame) -> DataFrame:
+        now = stretches.where("url IS NULL").select(F.col("until").alias("_now"))
+        after = Window.partitionBy("url").orderBy("since")
+        ended = (stretches.where("url IS NOT NULL").withColumn("_next", F.lead("since").over(after)).join(F.broadcast(now))
+                 .where(F.coalesce("_next", "_now") > F.col("until") + F.expr(SILENT_AFTER)))
+        return profiles.join(ended, "url").select("club_id", "club", F.col("until").alias("silent_since"))
+
+    def of_batch(stored: DataFrame | None, batch_id: int) -> DataFrame:
+        return (spark.createDataFrame([], STRETCHES) if stored is None else stored).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = of_batch(read_batches(spark, state, STRETCHES), batch_id - 1)
+        times = batch.where(F.col("fetched_at").isNotNull()).select("url", "fetched_at")
+        span = [F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")]
+        # An hour's captures never part, so each task first makes one span of them.
+        spans = (times.join(profiles.select("url").distinct(), "url", "left_semi")
+                 .groupBy("url", F.date_trunc("hour", "fetched_at").alias("_hour")).agg(*span).drop("_hour"))
+        clock = times.agg(*span).select(F.lit(None).cast("string").alias("url"), "since", "until").where("until IS NOT NULL")
+        clock = clock.unionByName(earlier.where("url IS NULL")).agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        merged = _stretches(spans.unionByName(earlier.where("url IS NOT NULL")))
+        write_batch(merged.unionByName(clock.select(F.lit(None).cast("string").alias("url"), "*").where("until IS NOT NULL")), state, batch_id)
+        known = read_batches(spark, sent, f"club_id long, club string, silent_since timestamp, {BATCH} long")
+        found = silences(of_batch(read_batches(spark, state, STRETCHES), batch_id))
+        if known is not None:
+            found = found.join(known.where(F.col(BATCH) < batch_id), ["club_id", "silent_since"], "left_anti")
+        write_batch(found.select("club_id", "club", "silent_since"), sent, batch_id)
+
+    run_stream(spark, table_path(data_dir, "captures"), CAPTURES, checkpoint, handle)
+    stored = read_batches(spark, state, STRETCHES)
+    last = stored.agg(F.max(BATCH)).first()[0] if stored is not None else None
+    stretches = of_batch(stored, -1 if last is None else last)
+    never = profiles.join(stretches, "url", "left_anti").select("club_id", "club", F.lit(None).cast("timestamp").alias("silent_since"))
+    return silences(stretches).unionByName(never)
