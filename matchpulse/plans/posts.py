@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time, parse_rating
-from matchpulse.functions.sentiment import score_texts
-from matchpulse.functions.text import split_words
+from matchpulse.functions.sentiment import prepare_lexicon, score_texts
+from matchpulse.functions.text import split_words, tokens
 from matchpulse.operators import engagement as eg
 from matchpulse.operators import posts as ps
 from matchpulse.operators import text_stats as ts
 from matchpulse.operators import tweets as tw
-from matchpulse.operators.text_edits import text_edits
+from matchpulse.operators.lexicon_growth import expand_lexicon
 from matchpulse.operators.players import format_players, zero_fill
+from matchpulse.operators.text_edits import text_edits
 from matchpulse.operators.tweets import RAW_TWEET_COLUMNS
 from matchpulse.plans.context import JobContext
 
@@ -252,3 +253,15 @@ def engagement_performance_correlation(spark: SparkSession, data_dir: str) -> Da
 
     return rows.agg(n.alias("clubs"), r("mean_reactions", "goals_per_match").alias("r_reactions_goals"),
                     r("mean_sentiment", "goals_per_match").alias("r_sentiment_goals"))
+
+
+def lexicon_expansion(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Valences for words that the lexicon lacks, from the words used with them. Listed
+    and new words together are kept as a lexicon for sentiment scores."""
+    ctx = JobContext(spark, data_dir, lake_root)
+    listed = prepare_lexicon(ctx.table("lexicon"))
+    words = current_posts(ctx).select(tokens(F.col("tweet")).alias("tokens"))
+    found = expand_lexicon(words, listed).checkpoint()
+    together = listed.select("token", F.col("valence").cast("double")).unionByName(found.select("token", "valence"))
+    ctx.lake.write_version(together, ctx.lake.path("reports", "expanded_lexicon"))
+    return found
