@@ -46,20 +46,21 @@ def expand_lexicon(posts: DataFrame, lexicon: DataFrame, words: str = "tokens")
     start = (degrees.join(reached.select("token"), "token", "left_semi").join(listed.select("token"), "token", "left_anti")
              .join(given, "token", "left").select("token", "d", "k", F.lit(0.0).alias("x"), F.coalesce("value", F.lit(0.0)).alias("r")))
     state = start.withColumn("p", F.col("r") / F.col("d")).checkpoint()
-    first = left = state.agg(F.sum(F.col("r") * F.col("r") / F.col("d"))).first()[0] or 0.0
+    first = None
     for _ in range(MOST_ROUNDS):
-        if left <= TOLERANCE ** 2 * first:
-            break
         q = (F.col("d") + F.col("k")) * F.col("p") - F.col("value")
-        state = state.join(gather(state.select("token", F.col("p").alias("value")), F.sum), "token").select("token", "d", "k", "x", "r", "p", q.alias("q")).checkpoint()
-        # The next residual follows from sums over this round's vectors.
-        pq, rq, qq = state.agg(F.sum(F.col("p") * F.col("q")), F.sum(F.col("r") * F.col("q") / F.col("d")),
-                               F.sum(F.col("q") * F.col("q") / F.col("d"))).first()
-        step = left / pq
-        after = max(0.0, left - 2 * step * rq + step * step * qq)
+        state = (state.join(gather(state.select("token", F.col("p").alias("value")), F.sum), "token")
+                 .select("token", "d", "k", "x", "r", "p", q.alias("q")).checkpoint())
+        over = lambda a, b: F.sum(F.col(a) * F.col(b) / F.col("d"))
+        left, pr, pq, rq, qq = state.agg(over("r", "r"), F.sum(F.col("p") * F.col("r")), F.sum(F.col("p") * F.col("q")), over("r", "q"), over("q", "q")).first()
+        first = left if first is None else first
+        if not left or left <= TOLERANCE ** 2 * first or pq <= 0:
+            break
+        # Both factors come from this round's vectors alone, so rounding doesn't add up.
+        step = pr / pq
+        turn = (step * qq - rq) / pq
         r = F.col("r") - step * F.col("q")
-        state = state.select("token", "d", "k", (F.col("x") + step * F.col("p")).alias("x"), r.alias("r"), (r / F.col("d") + after / left * F.col("p")).alias("p"))
-        left = after
+        state = state.select("token", "d", "k", (F.col("x") + step * F.col("p")).alias("x"), r.alias("r"), (r / F.col("d") + turn * F.col("p")).alias("p"))
     valence = F.least(F.lit(high), F.greatest(F.lit(low), F.col("x")))
     used = numbered.select(F.explode("_w").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("posts"))
     return state.select("token", valence.alias("valence")).join(used, "token").select("token", "posts", "valence")

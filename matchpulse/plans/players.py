@@ -14,6 +14,7 @@ from matchpulse.operators import posts as ps
 from matchpulse.operators import record_linkage as rl
 from matchpulse.operators.neighbours import nearest_in_group
 from matchpulse.operators.skew import top_k_per_group
+from matchpulse.operators.survival import spell_survival
 from matchpulse.plans.context import JobContext
 from matchpulse.session import checkpoint_root
 from matchpulse.sources import api_pages as api
@@ -89,6 +90,15 @@ def player_club_history(spark: SparkSession, data_dir: str, lake_root: str | Non
     return done.select(*columns).unionByName(spark.read.parquet(stored).select(*columns))
 
 
+def club_spell_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of players still at a club after each number of days."""
+    days = ph.player_days(JobContext(spark, data_dir).table("player_snapshots"))
+    last = days.groupBy("ID").agg(F.max("run_date").alias("_last"))
+    spells = ph.club_spells(days).join(last, "ID")
+    return spell_survival(spells.select("club", F.date_diff(F.coalesce("valid_to", "_last"), "valid_from").alias("days"),
+                                        F.col("valid_to").isNotNull().alias("ended")))
+
+
 def detect_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose club differs between consecutive run dates."""
     return ph.transfers(ph.player_days(JobContext(spark, data_dir).table("player_snapshots")))

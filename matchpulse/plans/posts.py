@@ -12,6 +12,7 @@ from matchpulse.operators import engagement as eg
 from matchpulse.operators import posts as ps
 from matchpulse.operators import text_stats as ts
 from matchpulse.operators import tweets as tw
+from matchpulse.operators.level_shifts import level_shifts
 from matchpulse.operators.lexicon_growth import expand_lexicon
 from matchpulse.operators.players import format_players, zero_fill
 from matchpulse.operators.text_edits import text_edits
@@ -132,6 +133,12 @@ def club_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return eg.club_daily(distinct_formatted(JobContext(spark, data_dir)))
 
 
+def engagement_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which a club's reactions per row keep one level."""
+    daily = eg.club_daily(distinct_formatted(JobContext(spark, data_dir))).where(F.col("reactions") >= 0)
+    return level_shifts(daily.select("club", "run_date", F.log1p(F.col("reactions") / F.col("rows")).alias("y")))
+
+
 def club_engagement_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs ranked each run date by mean fidelity, overall and within their league."""
     ctx = JobContext(spark, data_dir)
