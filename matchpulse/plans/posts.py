@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time, parse_rating
 from matchpulse.functions.sentiment import prepare_lexicon, score_texts
-from matchpulse.functions.text import split_words, tokens
+from matchpulse.functions.text import casefold_all, marked_tags, split_words, tokens
 from matchpulse.operators import engagement as eg
 from matchpulse.operators import posts as ps
 from matchpulse.operators import text_stats as ts
 from matchpulse.operators import tweets as tw
+from matchpulse.operators.bundles import item_bundles
+from matchpulse.operators.growth_curve import predict_likes
 from matchpulse.operators.level_shifts import level_shifts
 from matchpulse.operators.lexicon_growth import expand_lexicon
 from matchpulse.operators.players import format_players, zero_fill
@@ -272,3 +274,15 @@ def lexicon_expansion(spark: SparkSession, data_dir: str, lake_root: str | None
     together = listed.select("token", F.col("valence").cast("double")).unionByName(found.select("token", "valence"))
     ctx.lake.write_version(together, ctx.lake.path("reports", "expanded_lexicon"))
     return found
+
+
+def hashtag_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags and mentions that three posts or more use together."""
+    posts = current_posts(JobContext(spark, data_dir))
+    items = [F.transform(casefold_all(marked_tags(F.col("tweet"), m)), lambda t, m=m: F.concat(F.lit(m), t)) for m in "#@"]
+    return item_bundles(posts.select("club", F.concat(*items).alias("items")))
+
+
+def reaction_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likes expected at each post's latest sighting, from earlier ones, and in the end."""
+    return predict_likes(ps.sightings(JobContext(spark, data_dir).table("tweet_snapshots")))
