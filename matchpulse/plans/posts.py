@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time, parse_rating
@@ -279,8 +279,11 @@ def lexicon_expansion(spark: SparkSession, data_dir: str, lake_root: str | None
 def hashtag_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtags and mentions that three posts or more use together."""
     posts = current_posts(JobContext(spark, data_dir))
-    items = [F.transform(casefold_all(marked_tags(F.col("tweet"), m)), lambda t, m=m: F.concat(F.lit(m), t)) for m in "#@"]
-    return item_bundles(posts.select("club", F.concat(*items).alias("items")))
+
+    def tags(marker: str) -> Column:
+        return F.transform(casefold_all(marked_tags(F.col("tweet"), marker)), lambda tag: F.concat(F.lit(marker), tag))
+
+    return item_bundles(posts.select("club", F.concat(tags("#"), tags("@")).alias("items")))
 
 
 def reaction_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:

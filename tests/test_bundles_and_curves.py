@@ -9,6 +9,8 @@ from itertools import combinations
 
 from matchpulse.operators.bundles import item_bundles
 from matchpulse.operators.growth_curve import predict_likes
+from matchpulse.plans.posts import hashtag_bundles
+from matchpulse.sources.tables import RAW_TWEETS
 
 
 def test_bundles_match_all_subsets(spark):
@@ -40,3 +42,11 @@ def test_later_likes_are_predicted(spark):
     assert {r.tweet: r.actual for r in got} == {t: a for t, (a, _) in want.items()}
     for r in got:
         assert abs(r.predicted / r.actual - 1) < 0.06 and abs(r.final_likes / want[r.tweet][1] - 1) < 0.1 and r.final_likes >= r.predicted
+
+
+def test_bundles_of_posts_have_their_marks(spark, tmp_path):
+    tweet = "Big #Derby day, @Town! #derby"
+    rows = [("Town", "1", dt.datetime(2027, 1, 2), f"2027-01-01T1{i}:00:00.000Z", tweet.upper() if i else tweet, *["1"] * 4, dt.date(2027, 1, 2)) for i in range(3)]
+    spark.createDataFrame([dict(zip(("club", "followers", "request_time", "posting_time", "tweet", "retweet", "likes", "replies", "views", "run_date"), r, strict=True))
+                           for r in rows], RAW_TWEETS).write.parquet(f"{tmp_path}/tweet_snapshots.parquet")
+    assert [tuple(r) for r in hashtag_bundles(spark, str(tmp_path)).collect()] == [(["#derby", "@town"], 3, 1)]
