@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchpulse.operators import posts as ps
 from matchpulse.plans.context import FETCHED, RAW_TWEETS_ZONE, JobContext
 from matchpulse.session import checkpoint_root
 from matchpulse.sources import captures as cap
@@ -48,3 +49,16 @@ def capture_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cards, whether the header was there, and when the visit started."""
     ctx = JobContext(spark, data_dir, None, FETCHED)
     return cap.visit_summary(ctx.table("captures"), ctx.table("clubs"))
+
+
+def viewer_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each club's viewers who react to its posts, from each post's own
+    view count at its latest sighting."""
+    ctx = JobContext(spark, data_dir, None, FETCHED)
+    raw = cap.raw_tweets_from_captures(ctx.table("captures"), ctx.table("clubs"), views_scope="card")
+    posts = ps.with_reactions(ps.latest_counts(ps.sightings(raw)))
+    seen = F.col("views") > 0
+    total = lambda c: F.coalesce(F.sum(F.when(seen, F.col(c))), F.lit(0)).cast("bigint")
+    return (posts.groupBy("club").agg(F.count(F.lit(1)).alias("posts"), F.count_if(seen).alias("viewed"), total("views").alias("views"),
+                                      total("reactions").alias("reactions"))
+            .withColumn("response", F.try_divide(F.col("reactions").cast("double"), F.col("views").cast("double"))))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchpulse.functions.parsing import is_blank, parse_compact_count, parse_posting_time, parse_rating
+from matchpulse.functions.rule_sentiment import score_by_rules
 from matchpulse.functions.sentiment import prepare_lexicon, score_texts
 from matchpulse.functions.text import casefold_all, marked_tags, split_words, tokens
 from matchpulse.operators import engagement as eg
@@ -104,6 +105,13 @@ def stratified_post_sample(spark: SparkSession, data_dir: str, seed: int = 42) -
     return ps.sample_posts(current_posts(JobContext(spark, data_dir)), seed)
 
 
+def rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every distinct post text by the word lists in ``sentiment_terms``
+    and the VADER method's rules for negations, boosters, idioms, capitals and marks."""
+    ctx = JobContext(spark, data_dir)
+    return score_by_rules(ctx.table("tweet_snapshots"), ctx.table("sentiment_terms"))
+
+
 def sentiment_by_club_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean sentiment of each club's posts and shares of positive and negative posts."""
     posts = scored_posts(JobContext(spark, data_dir))

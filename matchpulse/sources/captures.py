@@ -82,6 +82,7 @@ def card_fields(card: Column) -> dict[str, Column]:
         "retweet": element_text(_first(card, _testid_div("retweet"))),
         "likes": element_text(_first(card, _testid_div("like"))),
         "replies": element_text(_first(card, _testid_div("reply"))),
+        "card_views": element_text(_first(card, VIEWS_RE)),
     }
 
 
@@ -171,9 +172,11 @@ def fetched_on(days: Iterable[dt.date]) -> Column:
 
 
 def raw_tweets_from_captures(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE,
-                             visits: DataFrame | None = None) -> DataFrame:
+                             visits: DataFrame | None = None, views_scope: str = "page") -> DataFrame:
     """Kept cards of visits whose url is a listed club's profile, as raw tweet
-    rows; only of ``visits`` (``url``, ``visit_id``) if given."""
+    rows; only of ``visits`` (``url``, ``visit_id``) if given. ``views`` is the first
+    view count of the page, or with ``views_scope="card"`` the card's own."""
+    views = F.col({"page": "views", "card": "card_views"}[views_scope]).alias("views")
     cards = capture_cards(captures)
     if visits is not None:
         cards = cards.join(visits, ["url", "visit_id"], "left_semi")
@@ -181,7 +184,7 @@ def raw_tweets_from_captures(captures: DataFrame, clubs: DataFrame, base: str =
     labelled = cards.join(club_of_url(clubs, base), "url", "inner")
     return labelled.select(
         "club", "followers", F.col("fetched_at").alias("request_time"), "posting_time", "tweet",
-        "retweet", "likes", "replies", "views", "run_date")
+        "retweet", "likes", "replies", views, "run_date")
 
 
 def visit_summary(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE) -> DataFrame:

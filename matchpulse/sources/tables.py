@@ -90,6 +90,8 @@ COMBINED = _schema(
     ("run_date", DateType()),
 )
 
+SENTIMENT_TERMS = _schema(("term", StringType()), ("kind", StringType()), ("value", DoubleType()), ("description", StringType()))
+
 STORED_PAYLOADS = _schema(("league", StringType()), ("season", StringType()), ("page", IntegerType()),
                           ("fetch_id", LongType()), ("fetched_at", TimestampType()),
                           ("http_status", IntegerType()), ("payload", StringType()))
@@ -97,6 +99,7 @@ STORED_PAYLOADS = _schema(("league", StringType()), ("season", StringType()), ("
 TABLE_SCHEMAS = {
     "clubs": CLUBS,
     "lexicon": LEXICON,
+    "sentiment_terms": SENTIMENT_TERMS,
     "captures": CAPTURES,
     "tweet_snapshots": RAW_TWEETS,
     "player_pages": PLAYER_PAGES,

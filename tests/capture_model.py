@@ -26,7 +26,7 @@ class _Cards(HTMLParser):
         self._stack.append(tag)
         if tag == "article" and a.get("data-testid") == "tweet":
             self._card = {"text": None, "time": None, "has_time": False, "retweet": None,
-                          "like": None, "reply": None}
+                          "like": None, "reply": None, "views": None}
         if tag == "div" and "p-hdr" in classes and self._in_header == 0:
             self._in_header = len(self._stack)
         if self._in_header and tag == "span" and "p-st" in classes:
@@ -35,6 +35,8 @@ class _Cards(HTMLParser):
             self._vw_depth = len(self._stack)
         if tag == "a" and self._vw_depth is not None and "aria-label" in a:
             self.views.append(htmllib.unescape(a["aria-label"]))
+            if self._card is not None and self._card["views"] is None:
+                self._card["views"] = self.views[-1]
         if self._card is not None:
             if tag == "time":
                 self._card["has_time"] = True
@@ -87,7 +89,7 @@ def parse_capture(html: str):
     return p
 
 
-def raw_tweets(captures: list[dict], clubs: list[dict], base: str) -> list[tuple]:
+def raw_tweets(captures: list[dict], clubs: list[dict], base: str, views_scope: str = "page") -> list[tuple]:
     """Expected raw tweet rows for capture dicts and club dicts."""
     seen_ids, rows_by_visit = set(), {}
     for c in sorted(captures, key=lambda r: r["capture_id"]):
@@ -131,5 +133,6 @@ def raw_tweets(captures: list[dict], clubs: list[dict], base: str) -> list[tuple
                         keep = complete
                 if keep:
                     out.append((club_of[url], followers, c["fetched_at"], card["time"], card["text"],
-                                card["retweet"], card["like"], card["reply"], views, run_date))
+                                card["retweet"], card["like"], card["reply"],
+                                card["views"] if views_scope == "card" else views, run_date))
     return out

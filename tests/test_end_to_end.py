@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from capture_model import raw_tweets
 from matchpulse.plans import captures, daily, players
-from matchpulse.sources.captures import PROFILE_BASE
+from matchpulse.sources.captures import PROFILE_BASE, raw_tweets_from_captures
 from matchpulse.sources.lake import Lake
+from matchpulse.sources.tables import read_table
 from matchpulse.streaming import jobs as streams
 from oracle import canon
 
@@ -110,6 +111,12 @@ def test_captures_against_an_html_parser(spark, data_root, tables, tmp_path):
     assert plain(map(tuple, got.collect())) == plain(want)
     kept = captures.capture_visit_summary(spark, folder).agg(F.sum("kept")).first()[0]
     assert kept == len(want)
+    own = raw_tweets_from_captures(*(read_table(spark, folder, t) for t in ("captures", "clubs")), views_scope="card")
+    want = raw_tweets(read("captures"), read("clubs"), PROFILE_BASE, "card")
+    assert plain(map(tuple, own.collect())) == plain(want)
+    found = captures.viewer_response(spark, folder).collect()
+    assert {r.club for r in found} == {r[0] for r in want if r[4] and r[3]}
+    assert all(r.viewed <= r.posts and (r.response is None) == (r.views == 0) for r in found) and any(r.response for r in found)
 
 
 def test_closed_spells_are_not_written_again(spark, sf01, tmp_path):
