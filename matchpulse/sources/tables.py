@@ -90,6 +90,8 @@ COMBINED = _schema(
     ("run_date", DateType()),
 )
 
+RECOVERED = StructType([*COMBINED.fields, StructField("api_club", StringType())])
+
 SENTIMENT_TERMS = _schema(("term", StringType()), ("kind", StringType()), ("value", DoubleType()), ("description", StringType()))
 
 STORED_PAYLOADS = _schema(("league", StringType()), ("season", StringType()), ("page", IntegerType()),
