@@ -172,10 +172,11 @@ def fetched_on(days: Iterable[dt.date]) -> Column:
 
 
 def raw_tweets_from_captures(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE,
-                             visits: DataFrame | None = None, views_scope: str = "page") -> DataFrame:
+                             visits: DataFrame | None = None, views_scope: str = "page", more: tuple[str, ...] = ()) -> DataFrame:
     """Kept cards of visits whose url is a listed club's profile, as raw tweet
     rows; only of ``visits`` (``url``, ``visit_id``) if given. ``views`` is the first
-    view count of the page, or with ``views_scope="card"`` the card's own."""
+    view count of the page, or with ``views_scope="card"`` the card's own. ``more``
+    names further columns to keep, such as the visit's."""
     views = F.col({"page": "views", "card": "card_views"}[views_scope]).alias("views")
     cards = capture_cards(captures)
     if visits is not None:
@@ -184,7 +185,7 @@ def raw_tweets_from_captures(captures: DataFrame, clubs: DataFrame, base: str =
     labelled = cards.join(club_of_url(clubs, base), "url", "inner")
     return labelled.select(
         "club", "followers", F.col("fetched_at").alias("request_time"), "posting_time", "tweet",
-        "retweet", "likes", "replies", views, "run_date")
+        "retweet", "likes", "replies", views, "run_date", *more)
 
 
 def visit_summary(captures: DataFrame, clubs: DataFrame, base: str = PROFILE_BASE) -> DataFrame:

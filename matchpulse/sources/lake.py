@@ -100,25 +100,30 @@ class Lake:
             list(pool.map(self._touch, paths))
 
     # -- writes ------------------------------------------------------------------
+    def dates(self, table_path: str) -> set[dt.date | None]:
+        """Dates of the zone that have a folder."""
+        jvm, fs, _ = self._hadoop(table_path)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/run_date=*")) or []
+        return {_date(status.getPath().getName().split("=", 1)[1]) for status in found}
+
     def _noted(self, table_path: str, dates: list[dt.date]) -> list[dt.date]:
         """Those of ``dates`` that have a folder, each now with a note in it. A
         write that replaces the folder also removes the note."""
-        jvm, fs, _ = self._hadoop(table_path)
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_path}/run_date=*")) or []
-        names = {status.getPath().getName().split("=", 1)[1] for status in found}
-        stored = [d for d in dates if _date_text(d) in names]
+        known = self.dates(table_path)
+        stored = [d for d in dates if d in known]
         for d in stored:
             self._touch(f"{table_path}/run_date={_date_text(d)}/{NOTE}")
         return stored
 
     def write_dates(self, df: DataFrame, table_path: str, dates: Iterable | None = None,
-                    partition_col: str = "run_date", rebalance: bool = True) -> list[dt.date]:
+                    partition_col: str = "run_date", rebalance: bool = True, complete: bool = True) -> list[dt.date]:
         """Replace the partitions of ``dates`` (all dates in ``df`` if None) and mark them.
 
         A date of None stands for the rows without one. Rows are rebalanced by
         date before the write so that each date lands in a few large files, and
         adaptive execution splits a date that is much larger than the rest.
-        Without ``rebalance`` they are written as they are distributed.
+        Without ``rebalance`` they are written as they are distributed. Without
+        ``complete`` the dates are left unmarked, as more rows may come.
         """
         if dates is None:
             # Only the distinct dates reach the driver: one value per day.
@@ -135,7 +140,8 @@ class Lake:
         for d in stored:
             if self.exists(f"{table_path}/run_date={_date_text(d)}/{NOTE}"):
                 self.write_one_date(df.limit(0), table_path, d, partition_col)
-        self.mark_complete(table_path, dates)
+        if complete:
+            self.mark_complete(table_path, dates)
         return list(dates)
 
     def write_one_date(self, df: DataFrame, table_path: str, d, partition_col: str = "run_date") -> None:

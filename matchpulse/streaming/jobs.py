@@ -19,9 +19,10 @@ from matchpulse.functions.sentiment import with_sentiment
 from matchpulse.operators import pages as pg
 from matchpulse.operators import player_history as ph
 from matchpulse.operators.tweets import RAW_TWEET_COLUMNS
-from matchpulse.plans.context import FETCHED, JobContext
+from matchpulse.plans.context import FETCHED, RAW_TWEETS_ZONE, JobContext
 from matchpulse.sources import api_pages as api
 from matchpulse.sources import captures as cap
+from matchpulse.sources.lake import on_dates
 from matchpulse.sources.tables import CAPTURES, PLAYER_PAGES, PLAYER_SNAPSHOTS, RAW_TWEETS, table_path
 from matchpulse.streaming.batches import BATCH, read_batches, run_stream, write_batch
 
@@ -184,53 +185,82 @@ def stream_payload_landing(spark: SparkSession, data_dir: str, lake_root: str |
 
 # -- captures: hold each visit until it is complete --------------------------------------
 SNAPSHOTS_PER_VISIT = 3
-# The rows of visits that still lack snapshots when the input ends; each run
-# replaces them, so snapshots that arrive later are never lost.
+# How long after its first snapshot a visit waits for the others, by the latest
+# capture received.
+WAIT = "INTERVAL 1 HOUR"
+# The rows of visits that still wait when the input ends; each run replaces them.
 PENDING = -1
 SEEN = StructType([*CAPTURES.fields, StructField(BATCH, LongType())])
-VISITS = StructType([StructField("url", StringType()), StructField("visit_id", LongType()), StructField(BATCH, LongType())])
+VISITS = f"url string, visit_id long, snapshots array<int>, first timestamp, batches array<long>, {BATCH} long"
 RAW_BATCHES = StructType([*RAW_TWEETS.fields, StructField(BATCH, LongType())])
-
-
-def _release(spark: SparkSession, seen_path: str, done_path: str, out_path: str, clubs: DataFrame,
-             batch_id: int, final: bool) -> None:
-    """Turn visits whose snapshots have all arrived into raw tweet rows, once
-    each; on ``final`` (the available input is exhausted), those that still wait."""
-    keyed = read_batches(spark, seen_path, SEEN).withColumn("visit_id", F.col("capture_id") - F.col("snapshot_no"))
-    visit = ["url", "visit_id"]
-    ready = keyed.groupBy(*visit).agg(F.count_distinct("snapshot_no").alias("_n"))
-    if not final:
-        ready = ready.where(F.col("_n") >= SNAPSHOTS_PER_VISIT)
-    done = read_batches(spark, done_path, VISITS)
-    if done is not None:
-        ready = ready.join(done.where(F.col(BATCH) != batch_id).select(*visit), visit, "left_anti")
-    ready = ready.select(*visit).checkpoint()
-    # Page texts are read from the batches that brought the visits released now.
-    batches = [r[0] for r in keyed.join(ready, visit, "left_semi").select(BATCH).distinct().collect()]
-    captures = keyed.where(F.col(BATCH).isin(batches)).drop("visit_id", BATCH)
-    write_batch(cap.raw_tweets_from_captures(captures, clubs, visits=ready), out_path, batch_id, ("run_date",))
-    if not final:
-        write_batch(ready, done_path, batch_id)
+VISIT = ["url", "visit_id"]
+VISIT_ROWS = StructType([*RAW_TWEETS.fields, StructField("url", StringType()), StructField("visit_id", LongType()), StructField(BATCH, LongType())])
 
 
 def stream_ingest_captures(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Profile captures ingested as a stream into raw tweet rows. A visit is
-    held until all its snapshots arrived or the input ends; copies of a capture
-    delivered again change nothing, and late snapshots complete their visit."""
+    """Profile captures ingested as a stream into the raw tweet zone, by run date.
+
+    A visit is held until all its snapshots have arrived or an hour has passed since
+    the first, or until the input ends. A snapshot that arrives later brings the whole
+    visit again, whose new rows replace the earlier ones. A batch reads the visits that
+    wait and its own, and writes the run dates of those it releases. A date counts as
+    complete once an hour of the next day has been received.
+    """
     ctx = JobContext(spark, data_dir, lake_root, FETCHED)
     base, checkpoint = _paths(ctx, "ingest_captures")
-    seen, done, out = f"{base}/captures", f"{base}/visits_done", f"{base}/raw_tweets"
-    clubs = ctx.table("clubs")
+    seen, waiting, done, out = (f"{base}/{t}" for t in ("captures", "visits_waiting", "visits_done", "raw_tweets"))
+    zone, clubs = ctx.zone(RAW_TWEETS_ZONE), ctx.table("clubs")
+
+    def stored(path: str, schema: StructType | str) -> DataFrame:
+        found = read_batches(spark, path, schema)
+        return spark.createDataFrame([], schema) if found is None else found
+
+    def publish(visits: DataFrame, batch_id: int) -> None:
+        """Write the rows of these visits and then the zone's dates that they touch."""
+        batches = [r[0] for r in visits.select(F.explode("batches")).distinct().collect()]
+        captures = stored(seen, SEEN).where(F.col(BATCH).isin(batches)).drop(BATCH)
+        rows = cap.raw_tweets_from_captures(captures, clubs, visits=visits.select(*VISIT), more=tuple(VISIT))
+        before = stored(out, VISIT_ROWS).where(F.col(BATCH) == batch_id).select("run_date").distinct().collect()
+        write_batch(rows, out, batch_id, ("run_date",))
+        every = stored(out, VISIT_ROWS)
+        changed = every.join(visits.select(*VISIT), VISIT, "left_semi").select("run_date").distinct().collect()
+        dates = {r[0] for r in [*before, *changed]}
+        # Of a visit released more than once, the last rows count.
+        last = stored(done, VISITS).groupBy(*VISIT).agg(F.max(BATCH).alias("_last"))
+        rows = every.where(on_dates(dates)).join(last, VISIT, "left").where(F.col(BATCH) == F.coalesce("_last", F.lit(PENDING)))
+        if dates:
+            ctx.lake.write_dates(rows.select(*(f.name for f in RAW_TWEETS.fields)), zone, dates, complete=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, seen, batch_id)
-        _release(spark, seen, done, out, clubs, batch_id, final=False)
+        own = (batch.groupBy("url", (F.col("capture_id") - F.col("snapshot_no")).alias("visit_id"))
+               .agg(F.collect_set("snapshot_no").alias("snapshots"), F.min("fetched_at").alias("first"))
+               .withColumn("batches", F.array(F.lit(batch_id).cast("long"))))
+        earlier = stored(waiting, VISITS).where(F.col(BATCH) == batch_id - 1)
+        again = stored(done, VISITS).where(F.col(BATCH) < batch_id).join(own.select(*VISIT), VISIT, "left_semi")
+        union = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
+        # The row without a url keeps the time of the latest capture.
+        latest = batch.agg(F.max("fetched_at").alias("first")).unionByName(earlier.where("url IS NULL").select("first")).agg(F.max("first")).first()[0]
+        visits = (own.unionByName(earlier.where("url IS NOT NULL").drop(BATCH)).unionByName(again.drop(BATCH))
+                  .groupBy(*VISIT).agg(union("snapshots"), F.min("first").alias("first"), union("batches")).checkpoint())
+        late = F.coalesce(F.col("first") + F.expr(WAIT) < F.lit(latest).cast("timestamp"), F.lit(False))
+        ready = (F.size("snapshots") >= SNAPSHOTS_PER_VISIT) | late
+        clock = spark.createDataFrame([(None, None, None, latest, None)], VISITS.rsplit(",", 1)[0])
+        write_batch(visits.where(~ready).unionByName(clock), waiting, batch_id)
+        write_batch(visits.where(ready), done, batch_id)
+        publish(visits.where(ready), batch_id)
 
     run_stream(spark, table_path(data_dir, "captures"), CAPTURES, checkpoint, handle)
-    if read_batches(spark, seen, SEEN) is not None:
-        _release(spark, seen, done, out, clubs, PENDING, final=True)
-        return read_batches(spark, out, RAW_BATCHES).select(*RAW_TWEET_COLUMNS)
-    return spark.createDataFrame([], RAW_TWEETS)
+    last = stored(waiting, VISITS).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return spark.createDataFrame([], RAW_TWEETS)
+    left = stored(waiting, VISITS).where(F.col(BATCH) == last).drop(BATCH)
+    publish(left.where("url IS NOT NULL"), PENDING)
+    over = left.where("url IS NULL").select(F.to_date(F.col("first") - F.expr(WAIT))).first()[0]
+    closed = {d for d in ctx.lake.dates(zone) if d and over and d < over}
+    ctx.lake.mark_complete(zone, closed - ctx.lake.complete_dates(zone))
+    dates = [r[0] for r in stored(out, VISIT_ROWS).select("run_date").distinct().collect()]
+    return ctx.lake.read(zone, RAW_TWEETS, dates)
 
 
 # -- profiles without captures ---------------------------------------------------------
