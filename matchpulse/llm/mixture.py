@@ -26,17 +26,23 @@ def budgets(leaves: DataFrame, levels: list[str], weights: list[dict[str, float]
     """``leaves`` (the level columns and ``room``, the most tokens a leaf can
     give) with the tokens each shall give, as ``budget``.
 
-    ``weights`` has a dict for each level; a name that it lacks weighs 1.
+    ``weights`` has a dict for each level; a name that it lacks weighs 1. A leaf under
+    a name that weighs 0 gives nothing, so its room counts at no level.
     """
-    given = None
+    def weight_of(level: str, names: dict[str, float]) -> Column:
+        weight = F.lit(1.0)
+        for name, w in names.items():
+            weight = F.when(F.col(level) == name, float(w)).otherwise(weight)
+        return weight
+
+    given, asked = None, leaves
+    for level, names in zip(levels, weights, strict=True):
+        leaves = leaves.withColumn("room", F.when(weight_of(level, names) > 0, F.col("room")).otherwise(0))
     for depth, level in enumerate(levels, 1):
         above = levels[:depth - 1]
         nodes = leaves.groupBy(levels[:depth]).agg(F.sum("room").alias("room"))
         nodes = nodes.join(given, above) if given is not None else nodes.withColumn("above", F.lit(float(total)))
-        weight = F.lit(1.0)
-        for name, w in weights[depth - 1].items():
-            weight = F.when(F.col(level) == name, float(w)).otherwise(weight)
-        nodes = nodes.withColumn("w", weight).withColumn("full", F.when(F.col("w") > 0, F.col("room") / F.col("w")))
+        nodes = nodes.withColumn("w", weight_of(level, weights[depth - 1])).withColumn("full", F.when(F.col("w") > 0, F.col("room") / F.col("w")))
         # Children in the order in which they run out as the level of tokens
         # for each unit of weight rises. The first that does not run out sets it.
         order = Window.partitionBy(above or [F.lit(0)]).orderBy(F.asc_nulls_first("full"), level)
@@ -47,7 +53,7 @@ def budgets(leaves: DataFrame, levels: list[str], weights: list[dict[str, float]
             order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         part = F.when(F.col("w") > 0, F.least("room", F.coalesce(stop * F.col("w"), F.col("room")))).otherwise(0.0)
         given = nodes.withColumn("above", part).select(*levels[:depth], "above")
-    return leaves.join(given.withColumnRenamed("above", "budget"), levels)
+    return asked.join(given.withColumnRenamed("above", "budget"), levels)
 
 
 def mix(documents: DataFrame, levels: dict[str, Column], weights: list[dict[str, float]], share: float = 0.5,
