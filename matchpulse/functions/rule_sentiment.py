@@ -42,9 +42,12 @@ class Terms:
     @classmethod
     def of(cls, table: DataFrame) -> Terms:
         """From rows of ``term``, ``kind``, ``value`` and ``description``: a word list
-        of fixed size."""
+        of fixed size. Terms without the value or description that they need are left
+        out; of a term listed twice, the greatest value counts."""
         terms = cls()
-        for row in table.where("term IS NOT NULL").collect():
+        known = (F.col("kind") == "negation") | F.when(F.col("kind") == "emoji", F.col("description").isNotNull()).otherwise(F.col("value").isNotNull())
+        kinds = F.col("kind").isin("word", "booster", "idiom", "negation", "emoji")
+        for row in table.where(F.col("term").isNotNull() & kinds & known).orderBy("value", "description").collect():
             getattr(terms, row.kind)[row.term] = row.description if row.kind == "emoji" else row.value
         return terms
 

@@ -45,7 +45,8 @@ def test_other_rules():
 
 
 def test_terms_of_the_caller(spark, sf001):
-    terms = [("good", "word", 1.9, None), ("very", "booster", 0.293, None), ("🙂", "emoji", None, "good")]
+    terms = [("good", "word", 1.9, None), ("very", "booster", 0.293, None), ("🙂", "emoji", None, "good"),
+             ("book", "word", None, None), ("was", "booster", None, None), ("T", "emoji", None, None), (None, "word", 1.0, None), ("the", None, 1.0, None), ("good", "word", 0.1, None)]
     table = spark.createDataFrame(terms, "term string, kind string, value double, description string")
     texts = spark.createDataFrame([("The book was good.",), ("🙂",), ("The book was good.",), (None,), ("",)], "tweet string")
     assert {r.tweet: r.sentiment for r in score_by_rules(texts, table).collect()} == {"The book was good.": 0.4404, "🙂": 0.4404, "": 0.0}
