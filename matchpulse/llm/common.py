@@ -21,10 +21,12 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small(df: DataFrame, rows: int = 50_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it
-    is, so that the join shuffles. Only for tables whose rows are short."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def small(df: DataFrame, rows: int = 50_000, size: int = 64 << 20) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows that take at
+    most ``size`` bytes as text, else as it is, so that the join shuffles."""
+    width = F.length(F.to_json(F.struct("*"))).cast("long")
+    count, total = df.limit(rows + 1).agg(F.count("*"), F.sum(width)).first()
+    return F.broadcast(df) if count <= rows and (total or 0) <= size else df
 
 
 def ascii_lower(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchpulse.llm.common import durable, small
-from matchpulse.llm.spans import SPAN, Rule, no_spans, with_spans
+from matchpulse.llm.spans import SPAN, Rule, located, no_spans, touched, with_spans
 
 
 def _digits(value: Column) -> Column:
@@ -43,7 +43,7 @@ RULES = [
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", ("+",), lambda v: F.length(_digits(v)).between(9, 15)),
 ]
 # A word of letters, perhaps a colon, and a token with a digit or an at sign.
-SLOT = r"(?<!\S)\p{L}{2,40}:?\s{1,3}[^\s0-9@]{0,40}+[0-9@]\S{0,60}+(?!\S)"
+SLOT = r"(?<!\S)\p{L}{2,}+:?+\s++[^\s0-9@]*+[0-9@]\S*+"
 
 
 def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -58,20 +58,19 @@ def find_identifiers(documents: DataFrame, id_column: str = "doc_id", text_colum
     """
     rows = documents.select(F.col(id_column).alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
     known = with_spans(rows, RULES, "_text", "_spans")
-    slots = with_spans(known, [Rule("context", SLOT)], "_text", "_slots")
-    found = durable(slots.select("_id", F.xxhash64("_text").alias("_hash"), "_spans", "_slots"))
-    # A slot's token is an identifier of known form if a span begins in it.
-    token = F.regexp_extract(F.col("_slot.value"), r"(\S+)$", 1)
-    uses = (found.where(F.size("_slots") > 0).select("_id", "_hash", "_spans", F.explode("_slots").alias("_slot"))
-            .withColumn("_begin", F.col("_slot.end") - F.length(token))
-            .select("_id", "_hash", F.lower(F.regexp_extract(F.col("_slot.value"), r"^(\S+)", 1)).alias("cue"), token.alias("token"),
-                    "_begin", F.col("_slot.end").alias("_end"),
-                    F.exists("_spans", lambda s: (s["start"] < F.col("_slot.end")) & (s["end"] > F.col("_begin"))).alias("known")))
+    slots = known.withColumn("_found", F.regexp_extract_all("_text", F.lit(SLOT), F.lit(0)))
+    # Words and tokens are compared by hashes, so that no personal data is stored.
+    token = lambda value: F.regexp_extract(value, r"^\S++\s++(\S++)", 1)
+    places = F.transform(located(F.col("_text"), F.col("_found"), SLOT), lambda p: F.struct(
+        (p["end"] - F.length(token(p["value"]))).alias("start"), p["end"].alias("end"),
+        F.xxhash64(F.lower(F.regexp_extract(p["value"], r"^\S++", 0))).alias("cue"), F.xxhash64(token(p["value"])).alias("token")))
+    found = durable(slots.select("_id", F.xxhash64("_text").alias("_hash"), "_spans",
+                                 F.when(F.size("_found") > 0, touched(places, F.col("_spans"))).alias("_slots")))
+    uses = found.select("_id", "_hash", F.explode("_slots").alias("_slot")).select("_id", "_hash", "_slot.place.*", "_slot.known")
     uses = durable(uses)
     cues = _sure_cues(uses, confidence, seeds)
     new = (uses.where("NOT known").join(small(cues), "cue")
-           .select("_id", "_hash", F.struct(F.col("_begin").alias("start"), F.lit(len(RULES)).alias("order"), F.col("_end").alias("end"),
-                                            F.lit("context").alias("kind"), F.col("token").alias("value")).cast(SPAN).alias("_new"))
+           .select("_id", "_hash", F.struct("start", F.lit(len(RULES)).alias("order"), "end", F.lit("context").alias("kind")).cast(SPAN).alias("_new"))
            .groupBy("_id", "_hash").agg(F.collect_set("_new").alias("_more")))
     same = [F.col("f._id").eqNullSafe(F.col("n._id")), F.col("f._hash") == F.col("n._hash")]
     return (found.drop("_slots").alias("f").join(small(new).alias("n"), same, "left")

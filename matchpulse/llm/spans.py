@@ -1,8 +1,9 @@
 """Places in texts that match patterns, found with Spark's own functions.
 
-A span is ``(start, order, end, kind, value)``: code points from 0, the end
-exclusive, and the place of its kind in the list of rules. Sorting spans thus
-sorts by start, then kind.
+A span is ``(start, order, end, kind)``: code points from 0, the end exclusive,
+and the place of its kind in the list of rules. Sorting spans thus sorts by
+start, then kind. Spans do not hold the text found, so secrets and personal data
+are not stored with them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "struct<start:int,order:int,end:int,kind:string,value:string>"
+SPAN = "struct<start:int,order:int,end:int,kind:string>"
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -54,23 +56,61 @@ def with_spans(texts: DataFrame, rules: list[Rule], text: str, out: str, wanted:
         run[f"_found_{rule.kind}"] = F.when(may, found).otherwise(F.array().cast("array<string>"))
     columns = texts.columns
     placed = [_placed(F.col(text), F.col(f"_found_{r.kind}"), r, i) for i, r in enumerate(rules)]
-    return texts.withColumns(run).select(*columns, F.array_sort(F.concat(*placed)).alias(out))
+    return texts.withColumns(run).select(*columns, F.sort_array(F.concat(*placed)).alias(out))
 
 
 def _placed(text: Column, found: Column, rule: Rule, order: int) -> Column:
-    """The matches ``found`` with their places, from the lengths of the text
-    between them."""
-    start = lambda s, x: s["at"] + F.length(x["gap"])
-    end = lambda s, x: start(s, x) + F.length(x["found"])
-    state = lambda at, spans: F.struct(at.alias("at"), spans.alias("spans"))
-    walk = F.aggregate(
-        F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("found")), state(F.lit(0), no_spans()),
-        lambda s, x: F.when(x["found"].isNull(), s).otherwise(state(end(s, x), F.concat(s["spans"], F.array(F.struct(
-            start(s, x).alias("start"), F.lit(order).alias("order"), end(s, x).alias("end"),
-            F.lit(rule.kind).alias("kind"), x["found"].alias("value")))))),
-        lambda s: s["spans"])
-    kept = F.filter(walk, lambda x: rule.keep(x["value"])) if rule.keep else walk
-    return F.when(F.size(found) > 0, kept).otherwise(no_spans())
+    places = located(text, found, rule.pattern)
+    kept = F.filter(places, lambda p: rule.keep(p["value"])) if rule.keep else places
+    spans = F.transform(kept, lambda p: F.struct(
+        p["start"].alias("start"), F.lit(order).alias("order"), p["end"].alias("end"), F.lit(rule.kind).alias("kind")))
+    return F.when(F.size(found) > 0, spans).otherwise(no_spans())
+
+
+def located(text: Column, found: Column, pattern: str) -> Column:
+    """``(start, end, value)`` of all matches ``found``, from the lengths of the
+    text between them."""
+    steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.length(gap) + F.length(value))
+    return _bound(running(steps, lambda a, b: a + b), lambda ends: F.transform(found, lambda value, i: F.struct(
+        (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"))))
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """For each of the integers, ``combine`` over it and all before it.
+
+    Each step of an aggregate copies what it has gathered. So blocks are gathered
+    one by one, and what lies before a block is added afterwards.
+    """
+    def gathered(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(
+            F.when(F.size(done) > 0, combine(F.element_at(done, -1), x)).otherwise(x))))
+
+    if not levels:
+        return gathered(values)
+    starts = lambda all_: F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK))
+    blocks = _bound(values, lambda all_: F.transform(starts(all_), lambda at: gathered(F.slice(all_, at, BLOCK))))
+    return _bound(blocks, lambda own: _bound(
+        running(F.transform(own, lambda block: F.get(block, F.size(block) - 1)), combine, levels - 1),
+        lambda before: F.flatten(F.transform(own, lambda block, i: F.when(i == 0, block).otherwise(
+            F.transform(block, lambda x: combine(F.get(before, i - 1), x)))))))
+
+
+def touched(places: Column, spans: Column) -> Column:
+    """``places``, structs with ``start`` and ``end``, as ``(place, known)``:
+    whether some span shares a character with the place."""
+    # In the order of where spans start and places end, a place is touched if a
+    # span before it reaches beyond the place's start.
+    events = F.sort_array(F.concat(
+        F.transform(places, lambda p: F.struct(p["end"].alias("at"), F.lit(0).alias("is_span"), F.lit(0).alias("reach"), p.alias("place"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("is_span"), s["end"].alias("reach"), F.lit(None).alias("place")))))
+    marked = _bound(events, lambda all_: _bound(running(F.transform(all_, lambda e: e["reach"]), F.greatest), lambda reach: F.transform(
+        all_, lambda e, i: F.struct(e["place"].alias("place"), (F.get(reach, i) > e["place"]["start"]).alias("known")))))
+    return F.filter(marked, lambda m: m["place"].isNotNull())
 
 
 def listed(spans: Column) -> Column:
@@ -86,6 +126,17 @@ def digest(spans: Column, kinds: list[str]) -> list[Column]:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with a star for each character within the spans."""
-    return F.aggregate(spans, text, lambda t, s: F.overlay(
-        t, F.repeat(F.lit("*"), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
+    """The text with a star for each character within the sorted spans."""
+    # With four bytes for each character, a part is cut out without counting
+    # from the start. The mark of the byte order keeps one that the text has.
+    mark = F.unhex(F.lit("0000FEFF"))
+    cut = lambda wide, start, end: F.decode(F.concat(mark, F.substring(wide, start * 4 + 1, F.greatest(end - start, F.lit(0)) * 4)), "UTF-32")
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+
+    def parts(wide: Column, ends: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        hidden = F.transform(spans, lambda s, i: F.concat(
+            cut(wide, before(i), s["start"]), F.repeat(F.lit("*"), s["end"] - F.greatest(before(i), s["start"]))))
+        return F.concat(F.array_join(hidden, ""), cut(wide, F.element_at(ends, -1), F.length(text)))
+
+    return F.when(F.size(spans) > 0, _bound(F.encode(text, "UTF-32"), lambda wide: _bound(ends, lambda e: parts(wide, e)))).otherwise(text)
