@@ -31,7 +31,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     row is never its own result. Vectors that are null or hold a null or
     non-finite component take no part; a shorter vector counts as if zeros
     followed, so an empty one scores 0. Fewer than ``k`` others give as many
-    rows. Rows with a null id take no part. Returns ``query_id``, ``rank`` from
+    rows. Rows with a null id take no part. Rows that share an id count as one with
+    several vectors, and its score is the highest of these. Returns ``query_id``, ``rank`` from
     1, the id column and ``score``.
 
     Queries and candidates meet in blocks of bounded size. The work is the
@@ -50,7 +51,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     right = clean.where("_query").withColumn("_a", block(query_blocks, 2)).withColumn("_b", every(row_blocks)).drop("_query")
     found = (left.groupBy("_a", "_b").cogroup(right.groupBy("_a", "_b"))
              .applyInPandas(lambda a, b: pd.concat([pd.DataFrame(_RESULT), *_search(a, b, k)]),
-                            "query_id long, _id long, score long"))
+                            "query_id long, _id long, score long")
+             .groupBy("query_id", "_id").agg(F.max("score").alias("score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("_id").alias(id_column), "score"))
@@ -70,14 +72,18 @@ def _search(rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> Iterator[pd.Da
     if rows.empty or queries.empty:
         return
     width = max(1, rows["_x"].map(len).max(), queries["_x"].map(len).max())
+    # All rows of an id are in the same block; here they stand together.
+    rows = rows.sort_values("_id")
     x, ids = _matrix(rows["_x"], width), rows["_id"].to_numpy()
     segments = list(_segments(x))
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         part = queries.iloc[start:start + QUERIES_AT_ONCE]
         q, q_ids = _matrix(part["_x"], width), part["_id"].to_numpy()
-        at, member = _possible(q, segments, q_ids[:, None] == ids[None, :], k)
+        at, member = _possible(q, segments, q_ids[:, None] == ids[None, :], k, np.unique(ids, return_index=True)[1])
         exact = np.einsum("ij,ij->i", q[at], x[member])
         order = np.lexsort((ids[member], -exact, at))
+        _, first = np.unique(np.stack([at[order], ids[member[order]]]), axis=1, return_index=True)
+        order = order[np.sort(first)]  # the best row of each id
         at, member, exact = at[order], member[order], exact[order]
         best = np.arange(len(at)) - np.searchsorted(at, at) < k
         yield pd.DataFrame({"query_id": q_ids[at[best]], "_id": ids[member[best]], "score": exact[best]})
@@ -94,18 +100,22 @@ def _segments(x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield dims, np.where(now, x, 0)[:, dims].astype(float), np.sqrt((np.where(impact < level, size, 0) ** 2).sum(axis=1))
 
 
-def _possible(q: np.ndarray, segments: list, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and vector that hold all of the ``k`` best of each query."""
+def _possible(q: np.ndarray, segments: list, own: np.ndarray, k: int, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and vector that hold all of the ``k`` best of each query.
+    ``firsts`` tells where the vectors of each id begin."""
     score, norm = np.zeros(own.shape), np.sqrt((q.astype(float) ** 2).sum(axis=1))
     score[own] = -np.inf
-    if own.shape[1] <= k + 1:
+    if len(firsts) <= k + 1:
         return np.nonzero(~own)
     possible = ~own
     for dims, postings, rest in segments:
         score += q[:, dims].astype(float) @ postings.T
         # The last term outweighs rounding in sums of doubles.
         slack = norm[:, None] * rest[None, :] + 1e-9 * (1 + norm[:, None] * rest.max()) + 1e-12 * np.abs(np.where(own, 0, score))
-        least = np.partition(score - slack, -k, axis=1)[:, -k]
+        sure = score - slack
+        if len(firsts) < sure.shape[1]:
+            sure = np.maximum.reduceat(sure, firsts, axis=1)
+        least = np.partition(sure, -k, axis=1)[:, -k]
         possible = (score + slack >= least[:, None]) & ~own
         if possible.sum() <= POSSIBLE_PER_QUERY * len(q):
             break
