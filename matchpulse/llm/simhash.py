@@ -16,10 +16,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchpulse.llm.common import durable
+from matchpulse.llm.common import durable, small
 from matchpulse.llm.components import connected
 
 # Fixed reference fingerprints: hashes of the numbers from 0.
@@ -55,30 +55,42 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3,
     row for each input row. Null, empty and blank texts have fingerprint 0 and
     are linked like any other. Other columns are not read.
     """
+    return _grouped(documents, shingle, max_bits, id_column, text_column).select(
+        F.col("_id").alias(id_column), F.lower(F.lpad(F.hex("_f"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(documents: DataFrame, shingle: int, max_bits: int, id_column: str, text_column: str) -> DataFrame:
+    """``_id``, ``_hash`` (of the text), ``_f`` (fingerprint), ``_root`` (which
+    tells groups apart) and ``component_id`` of each row."""
     @F.pandas_udf("long")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    rows = durable(documents.select(F.col(id_column).alias("_id"), fingerprints(F.col(text_column)).alias("_f")))
+    text = F.col(text_column)
+    rows = durable(documents.select(F.col(id_column).alias("_id"), F.xxhash64(text).alias("_hash"), fingerprints(text).alias("_f")))
     distinct = rows.groupBy("_f").agg(F.min("_id").alias("_first"))
     roots = connected(links(distinct.select("_f"), max_bits)).toDF("_f", "_root")
     groups = distinct.join(roots, "_f", "left").withColumn("_root", F.coalesce("_root", "_f"))
     names = groups.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    named = groups.join(names, "_root").select("_f", "component_id")
-    return rows.join(named, "_f").select(
-        F.col("_id").alias(id_column), F.lower(F.lpad(F.hex("_f"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(groups.join(names, "_root").select("_f", "_root", "component_id"), "_f")
 
 
 def one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """``documents`` without near duplicates: of each group the row with the
-    smallest id stays, and repeated rows become one. Null ids stay only if all
+    smallest id stays (of several texts with that id, one), and repeated rows
+    become one. Null ids stay only if all
     ids of a group are null."""
-    groups = near_duplicates(documents, shingle, max_bits, id_column, text_column)
-    first = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("_id")).distinct()
-    kept = documents.alias("d").join(first.alias("k"), F.col(f"d.{id_column}").eqNullSafe(F.col("k._id")), "left_semi")
-    return kept.dropDuplicates([id_column, text_column])
+    copies = (_grouped(documents, shingle, max_bits, id_column, text_column)
+              .groupBy("_root", "_id", "_hash").agg(F.count("*").alias("n")))
+    first = F.min(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_hash", "n"))
+    kept = durable(copies.groupBy("_root").agg(first.alias("k")).select("k._id", "k._hash", "k.n"))
+    same = [F.col(f"d.{id_column}").eqNullSafe(F.col("k._id")), F.xxhash64(f"d.{text_column}") == F.col("k._hash")]
+    chosen = lambda which: documents.alias("d").join(kept.where(which).alias("k"), same, "left_semi")
+    if kept.where("n > 1").isEmpty():
+        return chosen("n = 1")
+    return chosen("n = 1").unionByName(chosen("n > 1").dropDuplicates([id_column, text_column]))
 
 
 def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
@@ -95,12 +107,15 @@ def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
              for chosen in combinations(range(blocks), blocks - max_bits)]
     signed = lambda m: m - (1 << 64) if m >> 63 else m
     f = F.col(fingerprints.columns[0])
-    keyed = fingerprints.select(f.alias("_f"), F.explode(F.array(*(
+    keyed = durable(fingerprints).select(f.alias("_f"), F.explode(F.array(*(
         F.struct(F.lit(i).alias("t"), f.bitwiseAND(F.lit(signed(m))).alias("k")) for i, m in enumerate(masks)))).alias("_k"))
-    met = (keyed.select("_f", "_k.t", "_k.k").withColumn("n", F.count("*").over(Window.partitionBy("t", "k"))).where("n > 1"))
+    keyed = keyed.select("_f", "_k.t", "_k.k")
+    # Counted before they meet, so that a crowded key is never in one task.
+    crowded = durable(keyed.groupBy("t", "k").agg(F.count("*").alias("n")).where(F.col("n") > MOST_IN_GROUP))
+    met = keyed.join(small(crowded), ["t", "k"], "left")
     parts = F.ceil(2 * F.col("n") / MOST_IN_GROUP).cast("int")
     part = F.pmod(F.xxhash64("_f"), parts).cast("int")
-    pairs = F.when(F.col("n") <= MOST_IN_GROUP, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
+    pairs = F.when(F.col("n").isNull(), F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
         F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.struct(F.least(o, part).alias("i"), F.greatest(o, part).alias("j"))))
     group = F.xxhash64("t", "k", "_p.i", "_p.j")
     return (met.withColumn("_p", F.explode(pairs)).select("_f", group.alias("_g"))
