@@ -134,10 +134,13 @@ def sample_windows(labelled: DataFrame, id_column: str, text_column: str, lang_c
     text, mix = F.col(text_column), F.xxhash64(F.col(id_column), F.lit(5))
     size = WINDOW * 4
     start = F.pmod(mix, F.greatest(F.lit(1), F.length(text) - size)).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy("mix", "part")
+    # Parts of a language are ranked first, so that no task gets all of a common one.
+    order = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy("mix", "part"))
     rows = (labelled.where(text.isNotNull() & F.col(lang_column).isNotNull())
             .select(F.col(lang_column).alias("lang"), mix.alias("mix"), F.substring(text, start, F.lit(size)).alias("part"))
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents)
+            .withColumn("bucket", F.pmod("mix", F.lit(64)))
+            .withColumn("n", order("bucket")).where(F.col("n") <= documents)
+            .withColumn("n", order()).where(F.col("n") <= documents)
             .orderBy("mix", "part").select("lang", "part").collect())
     languages = sorted({r["lang"] for r in rows})
     parts = [windows(encode(r["part"])) for r in rows]
@@ -164,7 +167,8 @@ def with_language(documents: DataFrame, training: Column, out: str, id_column: s
         for texts in batches:
             yield _label(w, languages, texts.to_list())
 
-    return documents.withColumn(out, label(F.col(text_column)))
+    # Spark repeats a deterministic function for each filter on its result.
+    return documents.withColumn(out, label.asNondeterministic()(F.col(text_column)))
 
 
 def _label(w: Weights | None, languages: list[str], texts: list[str | None]) -> pd.DataFrame:
