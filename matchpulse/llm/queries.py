@@ -64,10 +64,14 @@ def text_likelihoods(spark: SparkSession, data_dir: str, vocabulary: str | None
     return lattice_lm.score_texts(documents, ~held, path).withColumn("held_out", held)
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds passwords, tokens and keys."""
+def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Where each document holds passwords, tokens and keys.
+
+    With ``ledger``, a folder kept between runs, only texts and rules that are new
+    since the last run are scanned.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = secrets.findings(documents, secrets.scan(documents))
+    found = secrets.findings(documents, secrets.scan_stored(documents, ledger) if ledger else secrets.scan(documents))
     return found.select("doc_id", *spans.digest(F.col("_spans"), ["assign", "access", "hex"]))
 
 

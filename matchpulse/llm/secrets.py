@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchpulse.llm.common import durable, small
-from matchpulse.llm.spans import SPAN, Rule, masked, no_spans, with_spans
+from matchpulse.llm.spans import SPAN, Rule, masked, no_spans, with_spans, without_repeats
 
 _KEYS = "(?i:password|passwd|secret|token|api_?key)"
 _SIGN = r"""["']?\x20*[:=]\x20*["']?"""
@@ -60,6 +60,19 @@ def scan(texts: DataFrame, rules: list[Rule] = RULES, ledger: DataFrame | None =
     return durable(found.select("blob", "rules", "spans"))
 
 
+def scan_stored(texts: DataFrame, path: str, rules: list[Rule] = RULES, text_column: str = "text") -> DataFrame:
+    """The ledger in the folder ``path``, after a scan of what it lacked.
+
+    The folder is made by the first scan. Later ones add to it. It holds hashes of
+    texts and places in them, never a secret.
+    """
+    spark = texts.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(path)
+    ledger = spark.read.schema(LEDGER).parquet(path)
+    scan(texts, rules, ledger, text_column).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def findings(texts: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES, text_column: str = "text") -> DataFrame:
     """``texts`` with a column ``_spans``: what the rules in their present
     versions found in each text. A column of that name is replaced."""
@@ -67,7 +80,7 @@ def findings(texts: DataFrame, ledger: DataFrame, rules: list[Rule] = RULES, tex
     found = (ledger.where(F.size("spans") > 0)
              .select("blob", F.filter("spans", lambda s: F.exists("rules", lambda r: r.isin(current) & r.startswith(
                  F.concat(s["kind"], F.lit(":"))))).alias("_s"))
-             .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_s")))).alias("_spans")))
+             .groupBy("blob").agg(without_repeats(F.flatten(F.collect_list("_s"))).alias("_spans")))
     same = _blob(F.col(f"t.{text_column}")) == F.col("f.blob")
     return (texts.drop("_spans").alias("t").join(small(found).alias("f"), same, "left")
             .select("t.*", F.coalesce("f._spans", no_spans()).alias("_spans")))

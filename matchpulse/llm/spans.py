@@ -71,11 +71,11 @@ def located(text: Column, found: Column, pattern: str) -> Column:
     """``(start, end, value)`` of all matches ``found``, from the lengths of the
     text between them."""
     steps = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.length(gap) + F.length(value))
-    return _bound(running(steps, lambda a, b: a + b), lambda ends: F.transform(found, lambda value, i: F.struct(
+    return bound(running(steps, lambda a, b: a + b), lambda ends: F.transform(found, lambda value, i: F.struct(
         (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"))))
 
 
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often it is used."""
     return F.transform(F.array(value), body)[0]
 
@@ -93,8 +93,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column], levels:
     if not levels:
         return gathered(values)
     starts = lambda all_: F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK))
-    blocks = _bound(values, lambda all_: F.transform(starts(all_), lambda at: gathered(F.slice(all_, at, BLOCK))))
-    return _bound(blocks, lambda own: _bound(
+    blocks = bound(values, lambda all_: F.transform(starts(all_), lambda at: gathered(F.slice(all_, at, BLOCK))))
+    return bound(blocks, lambda own: bound(
         running(F.transform(own, lambda block: F.get(block, F.size(block) - 1)), combine, levels - 1),
         lambda before: F.flatten(F.transform(own, lambda block, i: F.when(i == 0, block).otherwise(
             F.transform(block, lambda x: combine(F.get(before, i - 1), x)))))))
@@ -108,11 +108,16 @@ def touched(places: Column, spans: Column) -> Column:
     events = F.sort_array(F.concat(
         F.transform(places, lambda p: F.struct(p["end"].alias("at"), F.lit(0).alias("is_span"), F.lit(0).alias("reach"), p.alias("place"))),
         F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("is_span"), s["end"].alias("reach"), F.lit(None).alias("place")))))
-    marked = _bound(events, lambda all_: _bound(running(F.transform(all_, lambda e: e["reach"]), F.greatest), lambda reach: F.transform(
+    marked = bound(events, lambda all_: bound(running(F.transform(all_, lambda e: e["reach"]), F.greatest), lambda reach: F.transform(
         all_, lambda e, i: F.struct(e["place"].alias("place"), (F.get(reach, i) > e["place"]["start"]).alias("known")))))
     return F.filter(marked, lambda m: m["place"].isNotNull())
 
 
+def without_repeats(spans: Column) -> Column:
+    """The distinct spans, sorted."""
+    return bound(F.sort_array(spans), lambda all_: F.filter(all_, lambda s, i: (i == 0) | (s != F.get(all_, i - 1))))
+
+
 def listed(spans: Column) -> Column:
     """``kind:start:end`` of all spans, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -139,4 +144,4 @@ def masked(text: Column, spans: Column) -> Column:
             cut(wide, before(i), s["start"]), F.repeat(F.lit("*"), s["end"] - F.greatest(before(i), s["start"]))))
         return F.concat(F.array_join(hidden, ""), cut(wide, F.element_at(ends, -1), F.length(text)))
 
-    return F.when(F.size(spans) > 0, _bound(F.encode(text, "UTF-32"), lambda wide: _bound(ends, lambda e: parts(wide, e)))).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(F.encode(text, "UTF-32"), lambda wide: bound(ends, lambda e: parts(wide, e)))).otherwise(text)
