@@ -73,6 +73,8 @@ def test_combine_pairs_only_matching_clubs_and_dates(spark):
         assert out.count() == 6
         assert {r.club for r in out.collect()} == {"A"}
         assert out.columns == list(cmb.COMBINED_COLUMNS)
+        # Pairs come in the order of their dates, also if the players fit into a broadcast.
+        assert "SortMergeJoin [run_date" in out._jdf.queryExecution().executedPlan().toString()
 
 
 def _card(text, complete=True):
