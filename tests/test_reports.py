@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchpulse.operators import search_index
 from matchpulse.plans import captures, daily, pages, reports
+from matchpulse.sources.lake import Lake
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -50,3 +51,15 @@ def test_a_stored_index_is_searched(spark, sf001, lake_root):
     index = reports.post_search_index(spark, sf001, lake_root=lake_root)
     word = index.groupBy("token").count().orderBy("count", "token").first().token
     assert all(word in r.tweet.lower() for r in reports.search_posts(spark, sf001, [word.upper()], lake_root=lake_root).collect())
+
+
+def test_recovered_pairs_are_written_without_a_shuffle(spark, data_root, lake_root, monkeypatch):
+    dealt, write = [], Lake.write_dates
+
+    def watched(self, df, path, dates=None, **options):
+        dealt.append(options.get("rebalance", True))
+        return write(self, df, path, dates, **options)
+
+    monkeypatch.setattr(Lake, "write_dates", watched)
+    reports.recover_lost_clubs(spark, f"{data_root}/sf0.001", lake_root)
+    assert dealt == [False, False]
