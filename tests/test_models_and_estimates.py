@@ -117,3 +117,18 @@ def test_topics_use_every_distinct_word(spark, monkeypatch):
     monkeypatch.setattr(models, "CountVectorizer", lambda **settings: sizes.append(settings["vocabSize"]) or vectorizer(**settings))
     posts = spark.createDataFrame([("a", "1", "red blue"), ("a", "2", "blue green"), ("b", "3", "")], "club string, posting_time string, tweet string")
     assert models.topics(posts, k=2).count() == 3 and sizes == [3]
+
+
+def test_topics_read_stored_word_counts(spark, monkeypatch):
+    """Made-up posts. The rounds of the model must not split their texts again."""
+    plans, fit = [], models.LDA.fit
+
+    def watched(self, counts, *args):
+        plans.append(counts._jdf.queryExecution().toString())
+        return fit(self, counts, *args)
+
+    monkeypatch.setattr(models.LDA, "fit", watched)
+    posts = spark.createDataFrame([("Reds", 1, "goal win goal"), ("Reds", 2, "shirt sale"), ("Reds", 3, "")], "club string, posting_time long, tweet string")
+    found = {r.posting_time: r for r in models.topics(posts, 2).collect()}
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
+    assert found[3].topic is None and abs(sum(found[1].mixture) - 1) < 1e-6
