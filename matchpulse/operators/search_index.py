@@ -7,14 +7,17 @@ of several words is the sum of their weights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchpulse.functions.text import tokens
+from matchpulse.session import checkpoint_root
 
 POST = ("club", "posting_time", "tweet_sha256")
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
+# Words and their counts this many are some tens of megabytes.
+MOST_BROADCAST = 500_000
 
 
 def indexed_texts(posts: DataFrame) -> DataFrame:
@@ -23,13 +26,27 @@ def indexed_texts(posts: DataFrame) -> DataFrame:
                         F.size(tokens(F.col("tweet"))).cast("bigint").alias("length"), "tweet")
 
 
+def _counted(words: Column) -> Column:
+    """Each word of a sorted array with the number of its uses."""
+    n = F.size(words)
+    starts = F.filter(F.sequence(F.lit(1), n), lambda i: (i == 1) | (F.get(words, i - 1) != F.get(words, i - 2)))
+    runs = F.transform(F.array(starts), lambda s: F.zip_with(s, F.concat(F.slice(s, 2, F.size(s)), F.array(n + 1)), lambda i, end: F.struct(
+        F.get(words, i - 1).alias("token"), (end - i).cast("bigint").alias("uses"))))
+    return F.when(n > 0, runs[0])
+
+
 def word_weights(texts: DataFrame) -> DataFrame:
     """One row per token and post that uses it, with ``uses`` and ``weight``."""
     total, mean = texts.where("length > 0").agg(F.count(F.lit(1)), F.avg("length")).first()
-    uses = (texts.select(*POST, "length", F.explode_outer(tokens(F.col("tweet"))).alias("token")).where(F.col("token").isNotNull())
-            .groupBy("token", *POST, "length").agg(F.count(F.lit(1)).alias("uses")))
+    # A post's words are counted in its own row, without a shuffle. The sorted words are
+    # bound to a name, so that they are made only once.
+    words = F.flatten(F.transform(F.array(F.array_sort(tokens(F.col("tweet")))), _counted))
+    uses = (texts.select(*POST, "length", F.explode_outer(words).alias("_w")).where(F.col("_w").isNotNull())
+            .select("_w.token", *POST, "length", "_w.uses"))
     # Counted apart rather than in a window, so that no task holds all posts of a common word.
-    posts = uses.groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(texts.sparkSession)
+    posts = uses.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    posts = F.broadcast(posts) if posts.count() <= MOST_BROADCAST else posts
     rarity = F.log1p((F.lit(total) - F.col("_n") + 0.5) / (F.col("_n") + 0.5))
     length = (1 - LENGTH_SHARE) + LENGTH_SHARE * F.col("length") / F.lit(mean)
     return uses.join(posts, "token").select(

@@ -45,6 +45,14 @@ def test_a_search_prefers_rare_words_and_short_posts(spark):
     assert [r.tweet for r in found] == ["derby win", "derby win and a long list of other words", "win win"]
 
 
+def test_uses_are_counted_in_the_row_of_their_post(spark):
+    """Made-up posts."""
+    posts = spark.createDataFrame([("Reds", 1, "win b win a Win"), ("Reds", 2, ""), ("Blues", 3, "a")], "club string, posting_time long, tweet string")
+    weights = search_index.word_weights(search_index.indexed_texts(posts))
+    assert "hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.posting_time, r.token, r.uses) for r in weights.collect()) == [(1, "a", 1), (1, "b", 1), (1, "win", 3), (3, "a", 1)]
+
+
 def test_a_stored_index_is_searched(spark, sf001, lake_root):
     with pytest.raises(FileNotFoundError):
         reports.search_posts(spark, sf001, ["goal"], lake_root=lake_root)
