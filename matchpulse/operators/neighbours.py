@@ -39,11 +39,12 @@ def nearest_in_group(points: DataFrame, k: int, size: int) -> DataFrame:
     sizes = useful.groupBy("group").agg(F.ceil(F.sqrt(F.count(F.lit(1)))).cast("int").alias("_root"), F.min("ID").alias("_least"))
     pivots = (useful.join(sizes, "group").where((F.pmod(F.xxhash64("ID"), "_root") == 0) | (F.col("ID") == F.col("_least")))
               .select("group", F.col("ID").alias("cell"), F.col("features").alias("_pivot")))
-    # A pivot is a point too: its distance from a row, and the nearest one of all.
+    # A pivot is a point too: its distance from a row, and the nearest one of all. A row
+    # meets the pivots of its group as one array, so that no task sorts all such pairs.
     to_pivots = _distance(F.col("features"), F.col("_pivot"), size)
-    own = (points.join(pivots, "group").groupBy("ID").agg(F.min_by(F.struct("cell", to_pivots.alias("from_pivot")), F.struct(to_pivots, "cell")).alias("_c"))
-           .select("ID", "_c.*"))
-    placed = points.join(own, "ID").checkpoint()
+    listed = pivots.groupBy("group").agg(F.collect_list(F.struct("cell", "_pivot")).alias("_pivots"))
+    far = F.transform("_pivots", lambda p: F.struct(_distance(F.col("features"), p["_pivot"], size).alias("from_pivot"), p["cell"].alias("cell")))
+    placed = points.join(listed, "group").withColumn("_c", F.array_min(far)).select("ID", "group", "features", "_c.cell", "_c.from_pivot").checkpoint()
     candidates = (placed.join(useful.select("ID"), "ID", "left_semi")
                   .select("cell", F.col("ID").alias("similar_ID"), F.col("features").alias("_other"), F.col("from_pivot").alias("_other_from")))
     distance = _distance(F.col("features"), F.col("_other"), size)
@@ -60,5 +61,6 @@ def nearest_in_group(points: DataFrame, k: int, size: int) -> DataFrame:
     visits = (placed.join(bounds, "ID", "left").select("ID", "group", "features", bound.alias("_bound"))
               .join(pivots.join(rings, "cell"), "group").withColumn("_from", to_pivots)
               .where((F.col("_from") - F.col("_bound") <= F.col("_high")) & (F.col("_from") + F.col("_bound") >= F.col("_low"))))
-    near = F.abs(F.col("_from") - F.col("_other_from")) <= F.col("_bound")
+    # Only rows within the bound are ranked: the ring holds many more.
+    near = (F.abs(F.col("_from") - F.col("_other_from")) <= F.col("_bound")) & (distance <= F.col("_bound"))
     return best(visits.join(candidates, "cell").where(near)).select("ID", "rank", "similar_ID", "distance")
