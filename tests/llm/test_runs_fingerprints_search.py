@@ -145,3 +145,15 @@ def test_ranks_of_odd_rows(spark):
     assert [r.doc_id for r in got if r.item_id == 3] == [4, 3, 9, 9]
     for a, b in ((items.limit(0), docs), (items, docs.limit(0))):
         assert lexical_search.rank_documents(a, b).count() == 0
+
+
+def test_no_link_between_fingerprints_is_left_out(spark, monkeypatch):
+    """Chains of made-up fingerprints, some repeated, in blocks cut into parts."""
+    monkeypatch.setattr(fingerprints, "MOST_IN_GROUP", 16)
+    rows = [(i, [0, 0, 0, (1 << (i % 40)) - 1]) for i in range(60)] + [(100 + i, [-1, i, 5, 7]) for i in range(9)]
+    apart = lambda a, b: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a, b, strict=True))
+    got = {tuple(r.fingerprint): r for r in fingerprints.first_within(spark.createDataFrame(rows, "doc_id long, fingerprint array<long>")).collect()}
+    for i, f in rows:
+        near = [j for j, g in rows if apart(f, g) <= fingerprints.RADIUS]
+        r = got[tuple(f)]
+        assert (r.first_id, r.links, r.component_id) == (min(near), len(near) - 1, 0 if i < 100 else 100)
