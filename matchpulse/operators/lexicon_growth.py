@@ -5,20 +5,25 @@ valence, and every other word has the mean of its linked words, by weight. This
 symmetric system of linear equations, solved for all words at once by conjugate
 gradients. Pairs of words are never made: what a word gets from its links is the sum
 over its posts of what their words have together, less its own part.
+
+Nothing that grows with the posts passes through the driver. The values of up to
+``MOST_BROADCAST`` words go to every task; those of more words are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchpulse.session import checkpoint_root
 
 TOLERANCE = 1e-8  # of the residual, relative to the start
 MOST_ROUNDS = 1_000
+# Words and values this many are a few megabytes.
+MOST_BROADCAST = 50_000
 
 
-def expand_lexicon(posts: DataFrame, lexicon: DataFrame, words: str = "tokens") -> DataFrame:
+def expand_lexicon(posts: DataFrame, lexicon: DataFrame, words: str = "tokens", most_broadcast: int = MOST_BROADCAST) -> DataFrame:
     """``token``, ``posts`` that use it and ``valence`` of each word that ``lexicon``
     (``token``, ``valence``) lacks, if links lead from it to a listed one.
 
@@ -28,11 +33,19 @@ def expand_lexicon(posts: DataFrame, lexicon: DataFrame, words: str = "tokens")
     checkpoint_root(posts.sparkSession)
     numbered = posts.select(F.monotonically_increasing_id().alias("post"), F.array_distinct(words).alias("_w")).checkpoint()
     uses = numbered.where(F.size("_w") > 1).select("post", (F.size("_w") - 1).alias("others"), F.explode("_w").alias("token")).checkpoint()
+    degrees = (uses.groupBy("token").agg(F.sum("others").cast("double").alias("d"), F.count(F.lit(1)).cast("double").alias("k"))
+               .checkpoint())
+    few = degrees.count() <= most_broadcast
 
     def gather(values: DataFrame, total) -> DataFrame:
         """What the posts of each word have in all, from ``token`` and ``value``."""
-        by_post = uses.join(values, "token").groupBy("post").agg(total("value").alias("value"))
-        return uses.join(by_post, "post").groupBy("token").agg(total("value").alias("value"))
+        valued = uses.join(values.hint("broadcast" if few else "merge"), "token", "left")
+        by_post = valued.select("token", total("value").over(Window.partitionBy("post")).alias("value"))
+        return by_post.where(F.col("value").isNotNull()).groupBy("token").agg(total("value").alias("value"))
+
+    def match(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """A join by word that sends neither side through the driver."""
+        return left.join(right.hint("merge"), "token", how)
 
     listed = lexicon.select("token", F.col("valence").cast("double").alias("value"))
     low, high = listed.agg(F.min("value"), F.max("value")).first()
@@ -41,15 +54,14 @@ def expand_lexicon(posts: DataFrame, lexicon: DataFrame, words: str = "tokens")
     while count != before:
         reached = gather(reached, F.max).checkpoint()
         before, count = count, reached.count()
-    degrees = uses.groupBy("token").agg(F.sum("others").cast("double").alias("d"), F.count(F.lit(1)).cast("double").alias("k"))
     given = gather(listed, F.sum)
-    start = (degrees.join(reached.select("token"), "token", "left_semi").join(listed.select("token"), "token", "left_anti")
-             .join(given, "token", "left").select("token", "d", "k", F.lit(0.0).alias("x"), F.coalesce("value", F.lit(0.0)).alias("r")))
+    unlisted = match(match(degrees, reached.select("token"), "left_semi"), listed.select("token"), "left_anti")
+    start = match(unlisted, given, "left").select("token", "d", "k", F.lit(0.0).alias("x"), F.coalesce("value", F.lit(0.0)).alias("r"))
     state = start.withColumn("p", F.col("r") / F.col("d")).checkpoint()
     first = None
     for _ in range(MOST_ROUNDS):
         q = (F.col("d") + F.col("k")) * F.col("p") - F.col("value")
-        state = (state.join(gather(state.select("token", F.col("p").alias("value")), F.sum), "token")
+        state = (match(state, gather(state.select("token", F.col("p").alias("value")), F.sum))
                  .select("token", "d", "k", "x", "r", "p", q.alias("q")).checkpoint())
         over = lambda a, b: F.sum(F.col(a) * F.col(b) / F.col("d"))
         left, pr, pq, rq, qq = state.agg(over("r", "r"), F.sum(F.col("p") * F.col("r")), F.sum(F.col("p") * F.col("q")), over("r", "q"), over("q", "q")).first()
@@ -63,4 +75,4 @@ def expand_lexicon(posts: DataFrame, lexicon: DataFrame, words: str = "tokens")
         state = state.select("token", "d", "k", (F.col("x") + step * F.col("p")).alias("x"), r.alias("r"), (r / F.col("d") + turn * F.col("p")).alias("p"))
     valence = F.least(F.lit(high), F.greatest(F.lit(low), F.col("x")))
     used = numbered.select(F.explode("_w").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("posts"))
-    return state.select("token", valence.alias("valence")).join(used, "token").select("token", "posts", "valence")
+    return match(state.select("token", valence.alias("valence")), used).select("token", "posts", "valence")

@@ -35,3 +35,16 @@ def test_valences_solve_the_equations(spark):
     assert np.allclose([got[w].valence for w in open_], want, atol=1e-6)
     assert all(got[w].posts == sum(w in p for p in posts) for w in open_)
     assert expand_lexicon(df.limit(0), spark.createDataFrame([], "token string, valence double")).count() == 0
+
+
+def test_no_table_passes_through_the_driver(spark, monkeypatch):
+    """Made-up posts. With more words than may be broadcast, all joins are shuffled."""
+    posts = spark.createDataFrame([(["good", "shirt", "red"],), (["red", "bad"],), (["shirt", "bad"],)], "tokens array<string>")
+    listed = spark.createDataFrame([("good", 2.0), ("bad", -1.0)], "token string, valence double")
+    want = sorted(map(tuple, expand_lexicon(posts, listed).collect()))
+    plans, frame = [], type(posts)
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or checkpoint(df))
+    got = expand_lexicon(posts, listed, most_broadcast=0)
+    assert sorted(map(tuple, got.collect())) == want and [r[0] for r in want] == ["red", "shirt"]
+    assert len(plans) > 4 and not any("BroadcastExchange" in p for p in [*plans, got._jdf.queryExecution().toString()])
