@@ -3,8 +3,10 @@
 Texts with equal word sets are grouped first, so many copies of one wording
 cost as much as one. Each distinct word set gets ``bands * rows`` MinHash values (one
 array function per set). Sets whose signatures agree on all values of some
-band become candidate pairs through an equi-join on (band, band hash), and
-every candidate is checked with the exact Jaccard similarity of the two word
+band meet in an equi-join on (band, band hash). Most that meet only share
+common words, and their number grows with the square of the texts, so the join
+itself drops pairs that 64-bit masks of their words prove too different. Only
+the rest, the candidate pairs, are stored, and each is checked with the exact Jaccard similarity of the two word
 sets, so no pair below the threshold is returned. With 20 bands of 5 rows a
 pair at similarity 0.8 is a candidate with probability 1 - (1 - 0.8^5)^20,
 about 0.9996.
@@ -34,15 +36,30 @@ def _min_hash(seed: int):
     return F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(F.lit(seed), w)))
 
 
-def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
-    """``(a, b, jaccard)`` for pairs ``a < b`` of the distinct sets ``(set_id, words)``."""
+def _word_mask():
+    """64 bits, of which each word sets one."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int"))
+    return F.aggregate("words", F.lit(0).cast("bigint"), lambda mask, w: mask.bitwiseOR(bit(w)))
+
+
+def candidate_pairs(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs ``a < b`` of sets that agree on a band and may reach ``threshold``."""
     mins = [_min_hash(seed) for seed in range(bands * rows)]
-    signed = sets.select("set_id", F.array(*mins).alias("sig"))
+    signed = sets.select("set_id", F.size("words").alias("n"), _word_mask().alias("mask"), F.array(*mins).alias("sig"))
     keys = F.array(*[F.xxhash64(F.lit(b), F.slice(F.col("sig"), b * rows + 1, rows)) for b in range(bands)])
     # Only short ids meet under the band keys; the words follow for candidates.
-    banded = signed.select("set_id", F.explode_outer(keys).alias("key"))
-    met = (banded.withColumnRenamed("set_id", "a").join(banded.withColumnRenamed("set_id", "b"), "key")
-           .where("a < b").select("a", "b").distinct())
+    banded = signed.select("set_id", "n", "mask", F.explode_outer(keys).alias("key"))
+    side = lambda s: banded.select("key", F.col("set_id").alias(s), F.col("n").alias(f"n{s}"), F.col("mask").alias(f"m{s}"))
+    # Masks differ in no more bits than the sets do in words, which is at most this
+    # share of both sizes. The small number is for rounding.
+    share = (1 - threshold) / (1 + threshold) + 1e-9
+    near = F.bit_count(F.col("ma").bitwiseXOR(F.col("mb"))) <= (F.col("na") + F.col("nb")) * share
+    return side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+
+
+def similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``(a, b, jaccard)`` for pairs ``a < b`` of the distinct sets ``(set_id, words)``."""
+    met = candidate_pairs(sets, threshold, bands, rows)
     words = lambda side: sets.select(F.col("set_id").alias(side), F.col("words").alias(f"w{side}"))
     jaccard = F.size(F.array_intersect("wa", "wb")).cast("double") / F.size(F.array_union("wa", "wb"))
     return (met.join(words("a"), "a").join(words("b"), "b").select("a", "b", jaccard.alias("jaccard"))

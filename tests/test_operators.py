@@ -13,7 +13,7 @@ from matchpulse.functions.sentiment import score_tweet_sentiment
 from matchpulse.operators import combine as cmb
 from matchpulse.operators import graph
 from matchpulse.operators import players as pl
-from matchpulse.operators.similarity import near_duplicates
+from matchpulse.operators.similarity import candidate_pairs, near_duplicates, word_sets
 from matchpulse.operators.skew import top_k_per_group
 from matchpulse.sources import captures as cap
 from matchpulse.sources.tables import FORMATTED_PLAYERS, FORMATTED_TWEETS, PLAYER_SNAPSHOTS
@@ -147,6 +147,15 @@ def test_near_duplicates_against_brute_force(spark):
     assert got == pytest.approx(want)
 
 
+def test_texts_that_share_common_words_are_no_candidates(spark):
+    """Made-up texts: all share six words of twelve, and only the last two are alike."""
+    texts = [" ".join(["the", "match", "was", "great", "for", "us", *(f"w{i}x{k}" for k in range(6))]) for i in range(200)]
+    texts.append(texts[-1].replace("x5", "y5"))
+    sets = word_sets(spark.createDataFrame([(t,) for t in texts], "tweet string"))
+    met = candidate_pairs(sets, 0.8, 20, 5).join(sets.select(F.col("set_id").alias("a"), "tweet"), "a").collect()
+    assert len(met) < 20 and {r.tweet for r in met} & set(texts[-2:])
+
+
 def test_components_and_pagerank(spark):
     edges = spark.createDataFrame([("A", "B"), ("B", "C"), ("D", "E")], "a string, b string")
     comps = {r.club: (r.component, r.size) for r in graph.connected_components(edges).collect()}
