@@ -116,7 +116,7 @@ def stream_sentiment_alerts(spark: SparkSession, data_dir: str, lake_root: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_rows(spark, batch, seen, batch_id).checkpoint()
         write_batch(fresh, seen, batch_id, ("run_date",))
-        scored = with_sentiment(fresh, lexicon).where(F.col("sentiment").isNotNull())
+        scored = with_sentiment(fresh.where(F.col("tweet").isNotNull()), lexicon)
         partial = (scored.groupBy("club", F.window("request_time", "1 hour")["start"].alias("window_start"))
                    .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("sentiment").cast("decimal(10,4)")).alias("total")))
         write_batch(partial, out, batch_id)

@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from matchpulse.functions.sentiment import score_tweet_sentiment
+from matchpulse.functions.sentiment import score_tweet_sentiment, with_sentiment
 from matchpulse.operators import combine as cmb
 from matchpulse.operators import graph
 from matchpulse.operators import players as pl
@@ -35,6 +35,15 @@ def test_sentiment_rules(spark):
     assert got["no, no, no... and then it was GOOD"] == round(2.0 / math.sqrt(4.0 + 15), 4)
 
 
+def test_posts_are_scored_where_they_lie(spark):
+    lexicon = spark.createDataFrame([("good", 2.0)], "token string, valence double")
+    raw = spark.createDataFrame([("X", text) for text in ("Good!", "Good!", "never\u2003so good", None)], "club string, tweet string")
+    rows = with_sentiment(raw, lexicon)
+    plus, minus = (round(s / math.sqrt(s * s + 15), 4) for s in (2.0, -0.74 * 2.0))
+    assert [r.sentiment for r in rows.collect()] == [plus, plus, minus, None]
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _players(spark, rows):
     return spark.createDataFrame(rows, PLAYER_SNAPSHOTS)
 
